@@ -8,3 +8,11 @@ push filters into the Parquet scan and pick join strategies at run time.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run on executors (Arrow batch functions, stateful stream handlers) are
+# shipped by value, so worker processes need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -1,7 +1,7 @@
 """Order-dependent building blocks that stay distributed.
 
-A window with only an ORDER BY moves every row into one task. The reference computations
-that depend on row order (running totals along a score, positions in time order) are
+A window with only an ORDER BY moves every row into one task. The computations that
+depend on row order (running totals along a score, positions in time order) are
 written here as *hierarchical running totals*: rows are cut into cells of at most
 ``2**bits`` consecutive key values, a window runs inside each cell, and the cells' own
 totals get running offsets by the same method one level up. Every window task is

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.models import features as feats
 from txrisk.operators import explore, prepare, splits
 from txrisk.plans import common
 from txrisk.plans.sql_views import CLASS_CODE_SQL, CLASS_NAME_SQL, TRANSACTIONS_SQL, with_views
@@ -31,6 +32,14 @@ def read_edges(spark: SparkSession, path: str) -> DataFrame:
 READ_EDGES_SQL = "SELECT txId1, txId2 FROM tx_edges"
 
 
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """The feature table as delivered, with its declared 167-column schema."""
+    return common.tables(spark, path).features()
+
+
+READ_FEATURES_SQL = "SELECT * FROM tx_features"
+
+
 def encode_classes(spark: SparkSession, path: str) -> DataFrame:
     """Integer labels (1 illicit, 0 licit, 2 unknown) of the rows with valid class text."""
     return prepare.encode_classes(common.tables(spark, path).classes())
@@ -181,14 +190,15 @@ def stratified_folds(spark: SparkSession, path: str) -> DataFrame:
 
 STRATIFIED_FOLDS_SQL = with_views(TRANSACTIONS_SQL + """,
 tr AS (SELECT * FROM labelled WHERE time_step BETWEEN 0 AND 34),
-q AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY label ORDER BY time_step, id) - 1 AS qpos FROM tr),
-firsts AS (SELECT label, MIN(time_step * 1e12 + id) AS first_key, COUNT(*) AS n_c FROM tr GROUP BY label),
-cls AS (SELECT label, n_c, COALESCE(SUM(n_c) OVER (ORDER BY first_key ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS o
-        FROM firsts),
+q AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY label ORDER BY time_step, id) - 1 AS qpos,
+            ROW_NUMBER() OVER (ORDER BY time_step, id) AS gpos FROM tr),
+firsts AS (SELECT label, MIN(gpos) AS first_key, COUNT(*) AS n_c FROM q GROUP BY label),
+class_offsets AS (SELECT label, n_c, COALESCE(SUM(n_c) OVER (ORDER BY first_key ROWS BETWEEN UNBOUNDED PRECEDING
+                  AND 1 PRECEDING), 0) AS o FROM firsts),
 fb AS (
   SELECT c.label, f.fold,
     GREATEST(FLOOR((c.o + c.n_c - f.fold + 4) / 5), 0) - GREATEST(FLOOR((c.o - f.fold + 4) / 5), 0) AS cnt
-  FROM cls c CROSS JOIN (SELECT CAST(range AS INTEGER) AS fold FROM range(0, 5)) f
+  FROM class_offsets c CROSS JOIN (SELECT CAST(range AS INTEGER) AS fold FROM range(0, 5)) f
 ),
 bounds AS (SELECT label, fold, SUM(cnt) OVER (PARTITION BY label ORDER BY fold) - cnt AS lo,
                   SUM(cnt) OVER (PARTITION BY label ORDER BY fold) AS hi FROM fb)""", """
@@ -231,3 +241,70 @@ def name_round_trip(spark: SparkSession, path: str) -> DataFrame:
     """Class names mapped back to labels, for checking against the encoded classes."""
     names = class_names(spark, path)
     return names.select("txId", prepare.name_to_code("class_name").alias("class")).filter(F.col("class").isNotNull())
+
+
+def prepare_dataset(spark: SparkSession, path: str, last_train: int = prepare.TRAIN_LAST_STEP,
+                    last_step: int = prepare.TEST_LAST_STEP) -> DataFrame:
+    """Labelled transactions with every model feature, their label and their split.
+
+    One lazy plan from the raw tables: clean the feature rows, settle each id's class,
+    keep illicit and licit transactions and mark steps 0..last_train ``train`` and the
+    steps after it up to last_step ``test``; rows of neither period are left out.
+    """
+    rows = prepare.temporal_split(common.model_matrix_rows(common.tables(spark, path)), last_train, last_step)
+    return rows.filter(F.col("split").isNotNull()).select("id", *model_feature_names(), "label", "split")
+
+
+_PREPARED_ROWS = """,
+d AS (
+  SELECT tx.*, l.label, CASE WHEN tx.time_step <= 34 THEN 'train' ELSE 'test' END AS split
+  FROM tx JOIN labelled l ON tx.id = l.id WHERE tx.time_step BETWEEN 0 AND 49
+)"""
+
+PREPARE_DATASET_SQL = with_views(TRANSACTIONS_SQL + _PREPARED_ROWS, "SELECT * FROM d")
+
+
+def preview(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
+    """The first ``n`` transactions with their class, in (time_step, id) order.
+
+    Spark plans this as a per-partition top-n merged on one task, so only
+    ``n`` rows per partition move, whatever the table size.
+    """
+    rows = common.prepared(common.tables(spark, path), columns=None)
+    return rows.orderBy(F.asc_nulls_last("time_step"), F.asc("id")).limit(n)
+
+
+PREVIEW_SQL = with_views(TRANSACTIONS_SQL, """
+SELECT tx.*, cls.class FROM tx LEFT JOIN cls ON tx.id = cls.id ORDER BY tx.time_step NULLS LAST, tx.id LIMIT 5
+""")
+
+
+def standardize(spark: SparkSession, path: str) -> DataFrame:
+    """Z-scores of every model feature for the labelled rows of both periods.
+
+    Means and population standard deviations come from the training period only (one
+    aggregation, 2·d numbers), so the test period is scaled as a model trained on the
+    past would see it. A feature constant over training becomes 0; null cells stay null.
+    """
+    rows = prepare_dataset(spark, path)
+    cols = model_feature_names()
+    stats = feats.standardization_stats(rows.filter(F.col("split") == "train"), cols)
+    return feats.standardize(rows, stats, keep=("id", "label", "split"))
+
+
+def _standardize_sql() -> str:
+    cols = model_feature_names()
+    stats = ",\n".join(f"  AVG({c}) AS m{i}, COALESCE(STDDEV_POP({c}), 0) AS s{i}" for i, c in enumerate(cols))
+    zs = ",\n".join(f"  CASE WHEN s.s{i} > 0 THEN (d.{c} - COALESCE(s.m{i}, 0)) / s.s{i} ELSE 0 * d.{c} END AS {c}"
+                     for i, c in enumerate(cols))
+    return with_views(TRANSACTIONS_SQL + _PREPARED_ROWS + f""",
+s AS (SELECT
+{stats}
+FROM d WHERE split = 'train')""", f"""
+SELECT d.id, d.label, d.split,
+{zs}
+FROM d CROSS JOIN s
+""")
+
+
+STANDARDIZE_SQL = _standardize_sql()
