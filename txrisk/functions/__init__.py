@@ -12,6 +12,7 @@ from txrisk.functions.columns import (
     precision_expr,
     ratio,
     recall_expr,
+    row_fingerprint,
     sigmoid,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "precision_expr",
     "ratio",
     "recall_expr",
+    "row_fingerprint",
     "sigmoid",
 ]

@@ -102,3 +102,16 @@ def ordered_key(x: Column | str) -> Column:
     packed = ((e1 + 1023).cast("long") * F.lit(2 ** 52) + mant.cast("long"))
     packed = F.when(a < F.lit(2.0 ** -1000), F.lit(0).cast("long")).otherwise(packed)
     return F.when(v < 0, -packed).otherwise(packed).cast("long")
+
+
+def row_fingerprint(columns: list[str]) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of a whole row, together a 128-bit fingerprint.
+
+    Each column enters with its null flag, so a null in one position never hashes like
+    a null in another; -0.0 hashes like 0.0, as equality treats them. Two different rows
+    share a fingerprint with chance about 2^-128 per pair.
+    """
+    parts = []
+    for c in columns:
+        parts += [F.col(c).isNull(), F.col(c)]
+    return F.xxhash64(*parts), F.xxhash64(F.lit(0x5BD1E995), *parts)

@@ -1,7 +1,9 @@
 """MLlib classifiers over the transaction design matrix.
 
 The design matrix is one DataFrame with ``id``, ``time_step``, ``label``, optional
-``weight`` and a ``features`` vector of the model columns (``time_step`` included).
+``weight`` and the model columns (``time_step`` included). Every pipeline fills null
+features with their training mean (MLlib's ``Imputer``, one aggregation), assembles
+the vector and fits the classifier, so every labelled row trains and every row scores.
 Every fit runs on executors; only fitted parameters come back to the driver.
 """
 
@@ -16,7 +18,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,23 +88,19 @@ def classifier(family: str, weighted: bool = False, seed: int = 123, n_rows: int
 
 def fit(train: DataFrame, family: str, weighted: bool = False, seed: int = 123,
         feature_cols: Sequence[str] | None = None, **kwargs) -> PipelineModel:
-    """Fit assembler + classifier on complete training rows."""
-    rows = complete_rows(train, feature_cols)
+    """Fit imputer, assembler and classifier on the training rows."""
+    cols = list(feature_cols or model_feature_names())
     n_rows = None
     if family == "lr":
-        n_rows = (rows.agg(F.sum("weight")).first()[0] if weighted else rows.count())
+        n_rows = (train.agg(F.sum("weight")).first()[0] if weighted else train.count())
     est = classifier(family, weighted=weighted, seed=seed, n_rows=n_rows, **kwargs)
-    return Pipeline(stages=[assembler(feature_cols), est]).fit(rows)
+    imputer = Imputer(inputCols=cols, outputCols=cols, strategy="mean")
+    return Pipeline(stages=[imputer, assembler(cols), est]).fit(train)
 
 
 def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("id", "time_step", "label")) -> DataFrame:
-    """Illicit probability (``score``) and hard prediction of each row.
-
-    Rows with a null feature are scored with NaN cells; a NaN probability becomes null.
-    """
-    stages = list(model.stages)
-    stages[0] = assembler(stages[0].getInputCols(), keep_nulls=True)
-    scored = PipelineModel(stages).transform(rows)
+    """Illicit probability (``score``) and hard prediction of each row."""
+    scored = model.transform(rows)
     p = vector_to_array("probability")[1]
     s = F.when(F.isnan(p), F.lit(None).cast("double")).otherwise(p)
     cols = [c for c in keep if c in rows.columns]

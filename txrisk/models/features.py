@@ -35,7 +35,8 @@ def standardize(rows: DataFrame, stats: dict[str, tuple[float, float]], keep: Se
 def pca_variance(rows: DataFrame, feature_cols: Sequence[str] | None = None) -> DataFrame:
     """Eigenvalues of the sample covariance of the standardized features, and their shares.
 
-    Rows with a null feature are left out. MLlib's PCA returns the shares; the
+    Rows with a null feature are left out; without complete rows there are no
+    components. MLlib's PCA returns the shares; the
     eigenvalues are the shares times the total variance (the trace), which is one more
     aggregation.
     """
@@ -44,14 +45,17 @@ def pca_variance(rows: DataFrame, feature_cols: Sequence[str] | None = None) ->
     for c in cols:
         cond = cond & F.col(c).isNotNull()
     complete = rows.filter(cond).select(*cols)
+    spark: SparkSession = rows.sparkSession
+    schema = "component INT, explained_variance DOUBLE, ratio DOUBLE"
+    if complete.isEmpty():
+        return spark.createDataFrame([], schema)
     z = standardize(complete, standardization_stats(complete, cols))
     trace = z.agg(sum((F.coalesce(F.var_samp(c), F.lit(0.0)) for c in cols), F.lit(0.0))).first()[0]
     vec = VectorAssembler(inputCols=cols, outputCol="v").transform(z).select("v")
     model = PCA(k=len(cols), inputCol="v", outputCol="pc").fit(vec)
     ratios = [float(x) for x in model.explainedVariance.toArray()]
-    spark: SparkSession = rows.sparkSession
     data = [(i + 1, r * trace, r) for i, r in enumerate(ratios)]
-    return spark.createDataFrame(data, "component INT, explained_variance DOUBLE, ratio DOUBLE")
+    return spark.createDataFrame(data, schema)
 
 
 def cumulative_variance(variance: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions import class_code
+from txrisk.functions import class_code, row_fingerprint
 from txrisk.operators.joins import hot_key_join
 from txrisk.operators.prepare import split_column
 from txrisk.sources.tables import feature_names
@@ -100,14 +100,18 @@ def label_quality_report(features: DataFrame, classes: DataFrame, first: int = 1
                          last: int = 49) -> DataFrame:
     """Audit counts of the raw tables, one row per check.
 
-    The feature side is one pass: distinct rows with their multiplicity, on a single
-    hash partitioning by id; the label side is one aggregation by id; a full outer join
-    of the two per-id tables feeds a single global aggregation.
+    The feature side is one pass over narrow rows: each row becomes its id, a 128-bit
+    fingerprint and a bad-step flag, hash-partitioned by id once; distinct rows with
+    their multiplicity and the per-id counts both run on that partitioning. The label
+    side is one aggregation by id; a full outer join of the two per-id tables feeds a
+    single global aggregation.
     """
     step = F.col("time_step")
-    bad = step.isNull() | (step < first) | (step > last)
-    rows = (features.repartition("id").groupBy(*features.columns)
-            .agg(F.count(F.lit(1)).alias("_m")))
+    bad = (step.isNull() | (step < first) | (step > last)).cast("int")
+    h1, h2 = row_fingerprint(features.columns)
+    narrow = features.select("id", h1.alias("_h1"), h2.alias("_h2"), bad.alias("_bad")).repartition("id")
+    rows = narrow.groupBy("id", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_m"), F.max("_bad").alias("_bad"))
+    bad = F.col("_bad") == 1
     per_id = rows.groupBy("id").agg(
         F.sum("_m").alias("raw"), F.count(F.lit(1)).alias("distinct_rows"),
         F.sum(F.when(bad, F.col("_m")).otherwise(0)).alias("bad"))

@@ -17,19 +17,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions import class_code, class_name
+from txrisk.functions import class_code, class_name, row_fingerprint
 from txrisk.sources.tables import model_feature_names
 
 TRAIN_LAST_STEP = 34
 TEST_LAST_STEP = 49
 
 
-def transactions(features: DataFrame, id_col: str = "id") -> DataFrame:
+def transactions(features: DataFrame, id_col: str = "id", keep: Sequence[str] | None = None) -> DataFrame:
     """One row per transaction: identical rows kept once, ids with differing rows dropped.
 
-    The table is hash-partitioned by id once; the distinct step and the per-id count both
-    run on that partitioning, so the wide rows shuffle a single time.
+    With ``keep`` (a few columns, ``id_col`` among them) only a 128-bit fingerprint of
+    each whole row travels: one aggregation by id with map-side partial aggregation keeps
+    ids whose fingerprints all agree, and the kept columns, equal on all such rows, ride
+    along as a minimum. The wide rows never shuffle.
+
+    Without ``keep`` every column is returned: the table is hash-partitioned by id once;
+    the distinct step and the per-id count both run on that partitioning, so the wide
+    rows shuffle a single time.
     """
+    if keep is not None:
+        h1, h2 = row_fingerprint(features.columns)
+        others = [c for c in keep if c != id_col]
+        agg = (features.select(id_col, *others, h1.alias("_h1"), h2.alias("_h2")).groupBy(id_col)
+               .agg(*[F.min(c).alias(c) for c in others],
+                    F.min("_h1").alias("_lo1"), F.max("_h1").alias("_hi1"),
+                    F.min("_h2").alias("_lo2"), F.max("_h2").alias("_hi2")))
+        same = (F.col("_lo1") == F.col("_hi1")) & (F.col("_lo2") == F.col("_hi2"))
+        return agg.filter(same).select(*keep)
     by_id = features.repartition(id_col).dropDuplicates()
     n = F.count(F.lit(1)).over(Window.partitionBy(id_col))
     return by_id.withColumn("_rows", n).filter(F.col("_rows") == 1).drop("_rows")

@@ -17,13 +17,14 @@ def tables(spark: SparkSession, path: str) -> Tables:
     return Tables(spark, path)
 
 
-def transactions(t: Tables) -> DataFrame:
-    return prepare.transactions(t.features())
+def transactions(t: Tables, columns=None) -> DataFrame:
+    """Cleaned transactions; ``columns`` names the few columns a job needs (all by default)."""
+    return prepare.transactions(t.features(), keep=list(columns) if columns else None)
 
 
 def prepared(t: Tables, columns=("id", "time_step")) -> DataFrame:
     """Transactions with ``class`` (0, 1, 2 or null)."""
-    return prepare.attach_labels(transactions(t), t.classes(), list(columns) if columns else None)
+    return prepare.attach_labels(transactions(t, columns), t.classes())
 
 
 def labelled(t: Tables, columns=("id", "time_step")) -> DataFrame:

@@ -63,7 +63,7 @@ CLASS_COUNTS_SQL = with_views(TRANSACTIONS_SQL, 'SELECT class, COUNT(*) AS n FRO
 
 def tx_per_step(spark: SparkSession, path: str) -> DataFrame:
     """Transactions per delivered time step, in step order with null last."""
-    return explore.tx_per_step(common.transactions(common.tables(spark, path)).select("id", "time_step"))
+    return explore.tx_per_step(common.transactions(common.tables(spark, path), ("id", "time_step")))
 
 
 TX_PER_STEP_SQL = with_views(TRANSACTIONS_SQL, """

@@ -91,8 +91,7 @@ def boosting_history(spark: SparkSession, path: str, preset: str = "walk_forward
     """Per round: log loss and illicit F1 on weighted training rows and unweighted validation rows."""
     fit_rows, val_rows, _ = _holdout_frames(spark, path)
     model = classifiers.fit(fit_rows, "lgbm", weighted=True, preset=preset)
-    tr = boosting.history(boosting.staged_margins(model, classifiers.complete_rows(fit_rows),
-                                                  keep=("id", "label", "weight")), weighted=True)
+    tr = boosting.history(boosting.staged_margins(model, fit_rows, keep=("id", "label", "weight")), weighted=True)
     va = boosting.history(boosting.staged_margins(model, val_rows, keep=("id", "label")))
     return (tr.withColumn("part", F.lit("train")).unionByName(va.withColumn("part", F.lit("validation")))
             .select("part", "round", "log_loss", "f1"))

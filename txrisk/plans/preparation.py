@@ -209,7 +209,7 @@ SELECT q.id, q.label, b.fold FROM q JOIN bounds b ON q.label = b.label AND q.qpo
 def edges_with_time(spark: SparkSession, path: str) -> DataFrame:
     """Edges whose source is a known transaction, dated by the source's time step."""
     t = common.tables(spark, path)
-    return explore.edges_with_time(t.edges(), common.transactions(t).select("id", "time_step"))
+    return explore.edges_with_time(t.edges(), common.transactions(t, ("id", "time_step")))
 
 
 EDGES_WITH_TIME_SQL = with_views(TRANSACTIONS_SQL, """
