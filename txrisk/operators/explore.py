@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions import class_code, row_fingerprint
 from txrisk.operators.joins import hot_key_join
+from txrisk.operators.materialize import materialize
 from txrisk.operators.prepare import split_column
 from txrisk.sources.tables import feature_names
 
@@ -148,7 +149,8 @@ def edges_with_time(edges: DataFrame, txs: DataFrame, hot_rows: int = 100_000) -
     One source can carry a large share of all edges, so hot sources are split off and
     joined against a broadcast of their few transaction rows.
     """
-    src = txs.select(F.col("id").alias("_src"), "time_step")
+    # Both halves of the hot-key join read the transactions; clean them once.
+    src = materialize(txs.select(F.col("id").alias("_src"), "time_step"))
     j = hot_key_join(edges, src, "txId1", "_src", hot_rows=hot_rows)
     return j.select("txId1", "txId2", "time_step")
 

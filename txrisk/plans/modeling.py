@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from txrisk.models import boosting, classifiers, network, presets
 from txrisk.models import features as feats
 from txrisk.operators import curves, metrics, prepare, splits
+from txrisk.operators.materialize import materialize
 from txrisk.plans import common
 from txrisk.sources import sinks
 from txrisk.sources.tables import model_feature_names
@@ -28,8 +29,13 @@ FEATURES = model_feature_names()
 
 
 def _design(spark: SparkSession, path: str):
+    """Training and test rows of the labelled design matrix.
+
+    The matrix is checkpointed once, so the fits, scorings and folds of a job read it
+    instead of re-running the cleaning of the raw tables each time.
+    """
     t = common.tables(spark, path)
-    rows = common.model_matrix_rows(t)
+    rows = materialize(common.model_matrix_rows(t))
     return prepare.training_rows(rows), prepare.test_rows(rows)
 
 
@@ -115,6 +121,8 @@ def _fold_scores(train: DataFrame, folds: DataFrame, family: str, weighted: bool
     tagged = train.join(folds.select("id", "fold"), "id")
     if weighted:
         tagged = prepare.fixed_class_weights(tagged, *presets.CLASS_WEIGHTS)
+    # Every fold fits on and scores parts of the same rows: compute the fold tags once.
+    tagged = materialize(tagged)
     out = None
     for i in range(k):
         model = classifiers.fit(tagged.filter(F.col("fold") != i), family, weighted=weighted, seed=seed, **kw)
@@ -181,9 +189,9 @@ def walk_forward_evaluation(spark: SparkSession, path: str, family: str = "rf")
     folds = splits.expanding_folds(train.select("id", "time_step", "label"))
     kw = (dict(n_trees=presets.FOREST_WALK_FORWARD_TREES) if family == "rf"
           else dict(preset="walk_forward", weighted=True))
-    tagged = train.join(folds.select("id", "fold", "split"), "id")
-    if family != "rf":
-        tagged = prepare.fixed_class_weights(tagged, *presets.CLASS_WEIGHTS)
+    fit_rows = train if family == "rf" else prepare.fixed_class_weights(train, *presets.CLASS_WEIGHTS)
+    # A row takes part in up to five folds; tag the rows once for all of them.
+    tagged = materialize(fit_rows.join(folds.select("id", "fold", "split"), "id"))
     results = []
     for k in range(5):
         part = tagged.filter(F.col("fold") == k)
@@ -195,8 +203,7 @@ def walk_forward_evaluation(spark: SparkSession, path: str, family: str = "rf")
     for r in results[1:]:
         folds_df = folds_df.unionByName(r)
     mean_th = folds_df.agg(F.avg("threshold")).first()[0]
-    full = classifiers.fit(tagged.dropDuplicates(["id"]) if family != "rf" else train,
-                           "rf" if family == "rf" else "lgbm", **kw)
+    full = classifiers.fit(fit_rows, "rf" if family == "rf" else "lgbm", **kw)
     s = classifiers.score(full, test).withColumn("_g", F.lit(0))
     at_mean = metrics.binary_metrics(metrics.confusion_counts(
         s.withColumn("prediction", (F.col("score") >= mean_th).cast("int")), ["_g"]))
