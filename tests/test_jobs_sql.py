@@ -39,3 +39,13 @@ def test_matches_sql_at_sf001(spark, name):
     got = getattr(mod, name)(spark, folder)
     expected = duck_for(folder).execute(getattr(mod, name.upper() + "_SQL")).df()
     assert_same_rows(got, expected)
+
+
+def test_positional_names_restore_the_declared_layout(spark, tmp_path):
+    folder = data_path("odd")
+    raw = spark.read.parquet(f"{folder}/tx_features.parquet")
+    unnamed = raw.toDF(*[str(i) for i in range(len(raw.columns))])
+    unnamed.write.parquet(str(tmp_path / "tx_features.parquet"))
+    got = preparation.name_features(spark, str(tmp_path))
+    expected = duck_for(folder).execute(preparation.READ_FEATURES_SQL).df()
+    assert_same_rows(got, expected)

@@ -13,6 +13,7 @@ from txrisk.models import features as feats
 from txrisk.operators import explore, prepare, splits
 from txrisk.plans import common
 from txrisk.plans.sql_views import CLASS_CODE_SQL, CLASS_NAME_SQL, TRANSACTIONS_SQL, with_views
+from txrisk.sources import tables
 from txrisk.sources.tables import model_feature_names
 
 
@@ -40,6 +41,14 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 READ_FEATURES_SQL = "SELECT * FROM tx_features"
 
 
+def name_features(spark: SparkSession, path: str) -> DataFrame:
+    """The feature file read with the schema it carries, its columns named by position."""
+    return tables.name_features(spark.read.parquet(common.tables(spark, path).path("tx_features")))
+
+
+NAME_FEATURES_SQL = "SELECT * FROM tx_features"
+
+
 def encode_classes(spark: SparkSession, path: str) -> DataFrame:
     """Integer labels (1 illicit, 0 licit, 2 unknown) of the rows with valid class text."""
     return prepare.encode_classes(common.tables(spark, path).classes())

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 N_TRANS_FEATURES = 93
@@ -88,6 +89,15 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
+def name_features(raw: DataFrame, n_trans: int = N_TRANS_FEATURES, n_agg: int = N_AGG_FEATURES) -> DataFrame:
+    """Name a feature table's columns by position (``id``, ``time_step``, then the features)
+    and give them their declared types, whatever names the file carried."""
+    schema = features_schema(n_trans, n_agg)
+    if len(raw.columns) != len(schema.fields):
+        raise ValueError(f"expected {len(schema.fields)} feature columns, found {len(raw.columns)}")
+    return raw.toDF(*schema.fieldNames()).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 def read_features_csv(spark: SparkSession, path: str, n_trans: int = N_TRANS_FEATURES,
                       n_agg: int = N_AGG_FEATURES) -> DataFrame:
     """Read the headerless feature file; names come from position, a bad cell fails the job."""
