@@ -12,6 +12,7 @@ from __future__ import annotations
 import random
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -115,6 +116,19 @@ def boosting_early_stop(spark: SparkSession, path: str, preset: str = "walk_forw
             .withColumn("best_round", F.lit(best)))
 
 
+FIT_PARALLELISM = 4
+
+
+def in_parallel(fit, items, parallelism: int = FIT_PARALLELISM) -> list:
+    """Run independent fits as concurrent Spark jobs, in order of ``items``.
+
+    Fold fits share no state, so, as with ``CrossValidator(parallelism=...)``, a few of
+    them run at once and small fits no longer leave most of the cluster idle.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(fit, items))
+
+
 def _fold_scores(train: DataFrame, folds: DataFrame, family: str, weighted: bool, seed: int,
                  k: int, **kw) -> DataFrame:
     """Fit on all folds but one and score the held-out fold, for each fold."""
@@ -123,9 +137,10 @@ def _fold_scores(train: DataFrame, folds: DataFrame, family: str, weighted: bool
         tagged = prepare.fixed_class_weights(tagged, *presets.CLASS_WEIGHTS)
     # Every fold fits on and scores parts of the same rows: compute the fold tags once.
     tagged = materialize(tagged)
+    models = in_parallel(lambda i: classifiers.fit(tagged.filter(F.col("fold") != i), family,
+                                                   weighted=weighted, seed=seed, **kw), range(k))
     out = None
-    for i in range(k):
-        model = classifiers.fit(tagged.filter(F.col("fold") != i), family, weighted=weighted, seed=seed, **kw)
+    for i, model in enumerate(models):
         s = classifiers.score(model, tagged.filter(F.col("fold") == i)).withColumn("fold", F.lit(i))
         out = s if out is None else out.unionByName(s)
     return out
@@ -157,10 +172,11 @@ def repeated_fit_predict(spark: SparkSession, path: str, family: str = "rf", run
                          seed: int = 123) -> DataFrame:
     """Refit and predict ``runs`` times with seeds seed + run on the same split."""
     train, test = _design(spark, path)
+    kw = dict(n_trees=presets.FOREST_WALK_FORWARD_TREES) if family == "rf" else {}
+    models = in_parallel(lambda r: classifiers.fit(train, family, seed=seed + r, **kw), range(runs))
     out = None
-    for r in range(runs):
-        kw = dict(n_trees=presets.FOREST_WALK_FORWARD_TREES) if family == "rf" else {}
-        s = _scored(classifiers.fit(train, family, seed=seed + r, **kw), test, family, run=r)
+    for r, model in enumerate(models):
+        s = _scored(model, test, family, run=r)
         out = s if out is None else out.unionByName(s)
     return out
 
@@ -193,9 +209,10 @@ def walk_forward_evaluation(spark: SparkSession, path: str, family: str = "rf")
     # A row takes part in up to five folds; tag the rows once for all of them.
     tagged = materialize(fit_rows.join(folds.select("id", "fold", "split"), "id"))
     results = []
-    for k in range(5):
+    models = in_parallel(lambda k: classifiers.fit(tagged.filter((F.col("fold") == k) & (F.col("split") == "train")),
+                                                   "rf" if family == "rf" else "lgbm", **kw), range(5))
+    for k, model in enumerate(models):
         part = tagged.filter(F.col("fold") == k)
-        model = classifiers.fit(part.filter(F.col("split") == "train"), "rf" if family == "rf" else "lgbm", **kw)
         s = classifiers.score(model, part.filter(F.col("split") == "validation")).withColumn("fold", F.lit(k))
         results.append(_tuned_f1(s, ["fold"]).select(F.lit("validation").alias("stage"), "fold", "threshold",
                                                      "f1", "precision", "recall"))
