@@ -16,8 +16,10 @@ from pyspark.sql.utils import AnalysisException
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
-    """A folder under the cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """A folder under the cluster's shared checkpoint folder (``spark.checkpoint.dir``), or
+    under the session's warehouse folder when no checkpoint folder is set."""
+    base = (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.sql.warehouse.dir", None))
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return f"{base.rstrip('/')}/{name}"
