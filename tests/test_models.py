@@ -47,3 +47,11 @@ def test_boosting_history_has_every_round_for_both_parts(spark):
     assert np.isfinite(got["log_loss"]).all()
     train = got[got["part"] == "train"].sort_values("round")["log_loss"].to_numpy()
     assert train[-1] < train[0]
+
+
+def test_search_budget_alone_ends_the_search_after_a_first_trial(spark):
+    got = modeling.hyperparameter_search(spark, data_path("odd"), budget_seconds=0.0, n_folds=3,
+                                         max_trials=None).toPandas()
+    assert list(got["trial"]) == [0, -1]
+    assert got["loss"].between(0.0, 1.0).all()
+    assert got.loc[got["trial"] == -1, "config"].iloc[0] == got.loc[got["trial"] == 0, "config"].iloc[0]

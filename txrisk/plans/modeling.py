@@ -9,6 +9,7 @@ epochs, never over rows.
 
 from __future__ import annotations
 
+import itertools
 import random
 import time
 import uuid
@@ -303,10 +304,11 @@ _SEARCH_SPACE = {
 
 
 def hyperparameter_search(spark: SparkSession, path: str, budget_seconds: float = 1800.0, n_folds: int = 10,
-                          max_trials: int = 4, seed: int = 0) -> DataFrame:
+                          max_trials: int | None = 4, seed: int = 0) -> DataFrame:
     """Time-budgeted random search over forest settings with stratified k-fold CV.
 
-    Trials run until the budget or ``max_trials`` is used up; each trial's loss is
+    Trials run until the budget or ``max_trials`` is used up (``None``: the budget
+    alone decides); each trial's loss is
     1 − mean fold F1. Every trial is returned (and the winner refit and scored on test,
     as the last row with trial = -1).
     """
@@ -316,8 +318,10 @@ def hyperparameter_search(spark: SparkSession, path: str, budget_seconds: float
     start = time.monotonic()
     trials = []
     best = None
-    for trial in range(max_trials):
-        if time.monotonic() - start > budget_seconds:
+    for trial in itertools.count():
+        # The first trial always runs, so a search always has a winner to evaluate.
+        over_budget = trial > 0 and time.monotonic() - start > budget_seconds
+        if over_budget or (max_trials is not None and trial >= max(max_trials, 1)):
             break
         cfg = dict(numTrees=rng.randint(*_SEARCH_SPACE["numTrees"]), maxDepth=rng.randint(*_SEARCH_SPACE["maxDepth"]),
                    featureSubsetStrategy=str(round(rng.uniform(*_SEARCH_SPACE["featureSubsetStrategy"]), 3)),
