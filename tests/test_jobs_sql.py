@@ -9,7 +9,8 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, data_path, duck_for
-from txrisk.plans import exploration, preparation, search, streams, trees
+from txrisk.operators import explore
+from txrisk.plans import common, exploration, preparation, search, streams, trees
 
 MODULES = [preparation, exploration, trees, search, streams]
 
@@ -49,3 +50,13 @@ def test_positional_names_restore_the_declared_layout(spark, tmp_path):
     got = preparation.name_features(spark, str(tmp_path))
     expected = duck_for(folder).execute(preparation.READ_FEATURES_SQL).df()
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("hot_rows", [1, 3])
+def test_hot_sources_join_like_the_rest(spark, hot_rows):
+    # A low threshold sends the busiest sources through the broadcast half of the join.
+    folder = data_path("odd")
+    t = common.tables(spark, folder)
+    got = explore.edges_with_time(t.edges(), common.transactions(t, ("id", "time_step")), hot_rows=hot_rows)
+    expected = duck_for(folder).execute(preparation.EDGES_WITH_TIME_SQL).df()
+    assert_same_rows(got, expected)
