@@ -55,3 +55,16 @@ def test_search_budget_alone_ends_the_search_after_a_first_trial(spark):
     assert list(got["trial"]) == [0, -1]
     assert got["loss"].between(0.0, 1.0).all()
     assert got.loc[got["trial"] == -1, "config"].iloc[0] == got.loc[got["trial"] == 0, "config"].iloc[0]
+
+
+def test_networks_train_on_incomplete_rows_and_score_every_held_out_row(spark):
+    path = data_path("odd")
+    expected = sorted(duck_for(path).execute(TEST_ROWS_SQL).df()["id"])
+    for job in (modeling.dense_network, modeling.convnet_score):
+        got = job(spark, path).toPandas()
+        assert sorted(got["id"]) == expected
+        assert got["probability"].between(0.0, 1.0).all()
+        assert (got["prediction"] == (got["probability"] > 0.5).astype(int)).all()
+        assert _auc(got["probability"].to_numpy(), got["label"].to_numpy()) > 0.7
+    losses = modeling.convnet_fit(spark, path).toPandas()["focal_loss"].to_numpy()
+    assert len(losses) == 5 and losses[-1] < losses[0]

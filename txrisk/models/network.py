@@ -218,7 +218,10 @@ def train(rows: DataFrame, spec: Spec, feature_cols: Sequence[str], epochs: int
           lr: float = 1e-3, batch_size: int = 32, seed: int = 0) -> tuple[np.ndarray, list[float]]:
     """Train by per-partition Adam and parameter averaging; returns weights and mean loss per epoch.
 
-    The driver receives one weight vector per partition per epoch, never rows.
+    Each epoch is one job: partitions return their weights and row counts, and a grouped
+    sum by weight index (with map-side partial sums) averages them on the executors. The
+    driver receives the averaged vector alone, never rows and never one vector per
+    partition.
     """
     theta = spec.init(seed)
     data = rows.select(*feature_cols, F.col("label").cast("double").alias("label"))
@@ -227,12 +230,15 @@ def train(rows: DataFrame, spec: Spec, feature_cols: Sequence[str], epochs: int
     for epoch in range(epochs):
         parts = data.mapInArrow(_local_epoch(spec, theta, loss, lr, batch_size, list(feature_cols), seed + epoch),
                                 schema).filter(F.col("n") > 0)
-        got = parts.collect()
-        n = sum(r["n"] for r in got)
-        if n == 0:
+        cells = parts.select("n", "loss", F.posexplode("theta").alias("i", "w"))
+        avg = cells.groupBy("i").agg(F.sum(F.col("w") * F.col("n")).alias("wn"), F.sum("n").alias("n"),
+                                     F.sum(F.when(F.col("i") == 0, F.col("loss"))).alias("loss"))
+        got = sorted(avg.collect(), key=lambda r: r["i"])
+        if not got:
             break
-        theta = sum(np.asarray(r["theta"]) * r["n"] for r in got) / n
-        losses.append(sum(r["loss"] for r in got) / n)
+        n = got[0]["n"]
+        theta = np.array([r["wn"] for r in got]) / n
+        losses.append(got[0]["loss"] / n)
     return theta, losses
 
 

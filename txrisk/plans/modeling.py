@@ -345,19 +345,22 @@ def hyperparameter_search(spark: SparkSession, path: str, budget_seconds: float
 
 
 def _z_frame(df: DataFrame, stats: dict) -> DataFrame:
-    """id, time_step, label and the z-scored features ``z_<name>``."""
+    """id, time_step, label and the z-scored features ``z_<name>``; a null feature becomes 0,
+    the training mean, so every row trains and scores."""
     return df.select("id", "time_step", "label",
-                     *[((F.col(c) - F.lit(m)) / F.lit(s) if s > 0 else F.lit(0.0) * F.col(c)).alias(f"z_{c}")
+                     *[F.coalesce((F.col(c) - F.lit(m)) / F.lit(s) if s > 0 else F.lit(0.0) * F.col(c),
+                                  F.lit(0.0)).alias(f"z_{c}")
                        for c, (m, s) in stats.items()])
 
 
-def _net_scores(spark: SparkSession, path: str, kind: str, loss: str, epochs: int, seed: int):
+def _net_scores(spark: SparkSession, path: str, kind: str, loss: str, epochs: int, seed: int,
+                batch_size: int = 32):
     train, test = _design(spark, path)
     stats = feats.standardization_stats(train, FEATURES)
     zf = [f"z_{c}" for c in FEATURES]
     spec = network.Spec(kind, len(FEATURES))
-    theta, losses = network.train(classifiers.complete_rows(_z_frame(train, stats), zf), spec, zf,
-                                  epochs=epochs, loss=loss, seed=seed)
+    theta, losses = network.train(_z_frame(train, stats), spec, zf, epochs=epochs, loss=loss, seed=seed,
+                                  batch_size=batch_size)
     return network.score(_z_frame(test, stats), spec, theta, zf), losses
 
 
@@ -367,20 +370,23 @@ def dense_network(spark: SparkSession, path: str, epochs: int = 5, seed: int = 0
     return scored
 
 
-def convnet_fit(spark: SparkSession, path: str, epochs: int = 5, seed: int = 0) -> DataFrame:
-    """Train the 1-D convolutional network with focal loss and Adam; mean loss per epoch."""
+def convnet_fit(spark: SparkSession, path: str, epochs: int = 5, seed: int = 0, batch_size: int = 1) -> DataFrame:
+    """Train the 1-D convolutional network with focal loss and Adam, one row per step within each
+    partition as the original network did; mean loss per epoch."""
     train, _ = _design(spark, path)
     stats = feats.standardization_stats(train, FEATURES)
     zf = [f"z_{c}" for c in FEATURES]
     z = _z_frame(train, stats)
     spec = network.Spec("conv", len(FEATURES))
-    _, losses = network.train(classifiers.complete_rows(z, zf), spec, zf, epochs=epochs, loss="focal", seed=seed)
+    _, losses = network.train(z, spec, zf, epochs=epochs, loss="focal", seed=seed, batch_size=batch_size)
     return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(losses)], "epoch INT, focal_loss DOUBLE")
 
 
-def convnet_score(spark: SparkSession, path: str, epochs: int = 5, seed: int = 0) -> DataFrame:
-    """Score test transactions with a trained 1-D convolutional network: logit, probability, label."""
-    scored, _ = _net_scores(spark, path, "conv", "focal", epochs, seed)
+def convnet_score(spark: SparkSession, path: str, epochs: int = 5, seed: int = 0, batch_size: int = 1) -> DataFrame:
+    """Score test transactions with a trained 1-D convolutional network: logit, probability, label.
+
+    Training steps one row at a time within each partition, as the original network did."""
+    scored, _ = _net_scores(spark, path, "conv", "focal", epochs, seed, batch_size)
     return scored
 
 
