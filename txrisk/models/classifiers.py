@@ -29,19 +29,10 @@ from txrisk.sources.tables import model_feature_names
 FAMILIES = ("lr", "rf", "lgbm", "xgboost", "mlp")
 
 
-def complete_rows(df: DataFrame, feature_cols: Sequence[str] | None = None) -> DataFrame:
-    """Rows with no null among the model features (training needs complete rows)."""
+def assembler(feature_cols: Sequence[str] | None = None) -> VectorAssembler:
+    """Features as one vector; the imputer before it leaves no null to assemble."""
     cols = list(feature_cols or model_feature_names())
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.filter(cond)
-
-
-def assembler(feature_cols: Sequence[str] | None = None, keep_nulls: bool = False) -> VectorAssembler:
-    """Features as one vector; with ``keep_nulls`` a null becomes NaN instead of failing."""
-    cols = [c for c in (feature_cols or model_feature_names())]
-    return VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep" if keep_nulls else "error")
+    return VectorAssembler(inputCols=cols, outputCol="features")
 
 
 def classifier(family: str, weighted: bool = False, seed: int = 123, n_rows: int | None = None,
