@@ -2,7 +2,9 @@
 
 Runs are built here: a handful of rows per run, with heavy score ties, runs of one class
 only, a null contamination level and scores at the ends of [0, 1]. Each example is
-checked for exact AUC, average precision, the best-F1 threshold and the PR curve.
+checked for exact AUC, average precision and the best-F1 threshold. The hierarchical
+running totals behind them are checked with cells small enough that every level of the
+hierarchy holds several cells.
 """
 
 from __future__ import annotations
@@ -13,8 +15,10 @@ import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from txrisk.operators import curves
+from txrisk.operators.ordering import running_totals
 
 SCORES = st.sampled_from([0.0, 0.1, 0.25, 0.5, 0.5, 0.75, 0.9, 1.0])
 ROW = st.tuples(st.sampled_from([("boost", None, 0), ("boost", None, 1), ("outlier", 0.05, 0)]),
@@ -77,3 +81,22 @@ def test_auc_average_precision_and_best_threshold(make, rows):
             assert math.isclose(ap[key], exp_ap, rel_tol=1e-12, abs_tol=1e-15)
         assert math.isclose(best[key]["f1"], exp_f1, rel_tol=1e-12, abs_tol=1e-15)
         assert best[key]["threshold"] == exp_t
+
+
+KEYED = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 200), st.integers(-3, 5)),
+                 min_size=1, max_size=60, unique_by=lambda r: (r[0], r[1]))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=KEYED)
+def test_running_totals_across_many_small_cells(spark, rows):
+    # Cells of four keys force every level of the hierarchy to hold several cells.
+    df = spark.createDataFrame(rows, "part STRING, k BIGINT, v BIGINT")
+    got = running_totals(df, ["part"], [F.col("k")], F.col("k"), ["v"], bits=2, depth=2).collect()
+    expected = {}
+    for part in {r[0] for r in rows}:
+        total = 0
+        for _, k, v in sorted((r for r in rows if r[0] == part), key=lambda r: r[1]):
+            total += v
+            expected[(part, k)] = total
+    assert {(r["part"], r["k"]): r["cum_v"] for r in got} == expected
