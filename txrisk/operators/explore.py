@@ -165,3 +165,24 @@ def edges_per_step(dated: DataFrame) -> DataFrame:
     src = pairs.groupBy("time_step", "txId1").agg(F.sum("_m").alias("_e"), F.count(F.lit(1)).alias("_d"))
     return src.groupBy("time_step").agg(F.sum("_e").alias("n_edges"), F.sum("_d").alias("n_distinct"),
                                         F.count(F.lit(1)).alias("n_sources"))
+
+
+def degree_histogram(dated: DataFrame) -> DataFrame:
+    """Per source step and direction: how many transactions have each out- or in-degree.
+
+    A degree counts distinct (source, target) pairs of the step; repeated edge rows count
+    once and edges with a null target, having no target node, are left out. Each pair
+    becomes one 'out' row for its source and one 'in' row for its target, so the edges are
+    read once for both directions. Every stage is an aggregation with map-side partial
+    aggregation: a hub holding a third of all edges reaches the shuffle as a few partial
+    counts, and the histogram has one row per distinct degree, so it stays small however
+    many transactions there are.
+    """
+    pairs = (dated.filter(F.col("txId2").isNotNull())
+             .groupBy("time_step", "txId1", "txId2").agg(F.count(F.lit(1)).alias("_m")))
+    ends = pairs.select("time_step", F.inline(F.array(
+        F.struct(F.lit("out").alias("direction"), F.col("txId1").alias("_node")),
+        F.struct(F.lit("in").alias("direction"), F.col("txId2").alias("_node")))))
+    degrees = ends.groupBy("time_step", "direction", "_node").agg(F.count(F.lit(1)).alias("degree"))
+    return degrees.groupBy("time_step", "direction", "degree").agg(
+        F.count(F.lit(1)).alias("n_nodes"), F.sum("degree").alias("n_edges"))

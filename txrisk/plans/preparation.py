@@ -240,6 +240,30 @@ FROM ewt GROUP BY time_step
 """)
 
 
+def edge_degree_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Out- and in-degree histogram of the payment graph per source time step.
+
+    Shows how skewed the graph is: a hub source or target appears as a lone node with a
+    large degree. Columns: time_step, direction ('out' or 'in'), degree, n_nodes (how
+    many transactions have that degree) and n_edges (degree × n_nodes). Per step, n_edges
+    sums to the same total in both directions: the distinct pairs with a known target.
+    """
+    return explore.degree_histogram(edges_with_time(spark, path))
+
+
+EDGE_DEGREE_PROFILE_SQL = with_views(TRANSACTIONS_SQL + """,
+ewt AS (SELECT e.txId1, e.txId2, tx.time_step FROM tx_edges e JOIN tx ON e.txId1 = tx.id),
+pairs AS (SELECT DISTINCT time_step, txId1, txId2 FROM ewt WHERE txId2 IS NOT NULL),
+deg AS (
+  SELECT time_step, 'out' AS direction, txId1 AS node, COUNT(*) AS degree FROM pairs GROUP BY time_step, txId1
+  UNION ALL
+  SELECT time_step, 'in' AS direction, txId2 AS node, COUNT(*) AS degree FROM pairs GROUP BY time_step, txId2
+)""", """
+SELECT time_step, direction, degree, COUNT(*) AS n_nodes, CAST(SUM(degree) AS BIGINT) AS n_edges
+FROM deg GROUP BY time_step, direction, degree
+""")
+
+
 def labelled_training_rows(spark: SparkSession, path: str) -> DataFrame:
     """Labelled transactions of the training period with all model features."""
     t = common.tables(spark, path)
