@@ -131,6 +131,20 @@ def test_written_reports_read_back_equal(spark, tmp_path):
         assert json.loads(r["report"]) == json.loads(m["report"])
 
 
+def test_report_log_loss_and_supports_match_sql(spark):
+    path = data_path("odd")
+    got = {(r["model"], r["level"], r["run"]): r for r in evaluation.run_reports(spark, path).collect()}
+    expected = duck_for(path).execute(evaluation.LOG_LOSS_SQL).df()
+    assert len(got) == len(expected)
+    for row in expected.itertuples(index=False):
+        level = None if pd.isna(row.level) else row.level
+        r = got[(row.model, level, row.run)]
+        assert r["log_loss"] == pytest.approx(row.log_loss, rel=1e-9)
+        report = json.loads(r["report"])
+        assert report["0"]["support"] + report["1"]["support"] == row.n
+        assert report["macro avg"]["support"] == row.n
+
+
 def test_no_components_without_complete_rows(spark):
     # Every training row of the dirty tables has a null feature somewhere.
     assert modeling.pca_variance(spark, data_path("odd")).count() == 0

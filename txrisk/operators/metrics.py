@@ -20,8 +20,8 @@ TEST_STEPS = (35, 49)
 
 
 def confusion_counts(df: DataFrame, by: Sequence[str], label_col: str = "label",
-                     pred_col: str = "prediction") -> DataFrame:
-    """``n, tp, fp, fn, tn`` per group of ``by``."""
+                     pred_col: str = "prediction", extra: Sequence[Column] = ()) -> DataFrame:
+    """``n, tp, fp, fn, tn`` per group of ``by``, plus any ``extra`` aggregates of the same rows."""
     y, p = F.col(label_col), F.col(pred_col)
     return df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
@@ -29,6 +29,7 @@ def confusion_counts(df: DataFrame, by: Sequence[str], label_col: str = "label",
         F.count_if((y == 0) & (p == 1)).alias("fp"),
         F.count_if((y == 1) & (p == 0)).alias("fn"),
         F.count_if((y == 0) & (p == 0)).alias("tn"),
+        *extra,
     )
 
 
@@ -151,8 +152,12 @@ def _true_probability(clip_hi: float) -> Column:
 
 def log_loss(evaluated: DataFrame, by: Sequence[str] = RUN_COLS) -> DataFrame:
     """Mean ``-ln p(true label)`` with p clipped to [1e-15, 1 - 1e-15]."""
-    return evaluated.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                                      F.avg(-F.log(_true_probability(1 - 1e-15))).alias("log_loss"))
+    return evaluated.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), mean_log_loss().alias("log_loss"))
+
+
+def mean_log_loss() -> Column:
+    """Aggregate: mean ``-ln p(true label)`` of ``score`` and ``label``, p clipped as in ``log_loss``."""
+    return F.avg(-F.log(_true_probability(1 - 1e-15)))
 
 
 def focal_loss(evaluated: DataFrame, by: Sequence[str] = RUN_COLS, alpha: float = 0.25,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions import f1_expr, ordered_key, ratio
 from txrisk.operators import curves, metrics, scores
+from txrisk.operators.materialize import materialize
 from txrisk.plans import common
 from txrisk.plans.sql_views import EVALUATED_SQL, with_views
 from txrisk.sources import sinks
@@ -187,7 +188,8 @@ FROM curve GROUP BY model, level, run
 def metrics_at_threshold(spark: SparkSession, path: str, threshold: float = 0.5) -> DataFrame:
     """Score AUC plus recall, precision, F1 and micro-F1 at a fixed threshold, per run."""
     t = common.tables(spark, path)
-    ev = common.evaluated(t)
+    # Both branches read the evaluated rows; clean the tables and join them once.
+    ev = materialize(common.evaluated(t))
     hard = metrics.model_scores(ev, threshold=threshold)
     auc = curves.roc_auc(curves.threshold_table(ev)).select(
         *[F.col(k).alias("_a_" + k) for k in RUN], "roc_auc")
@@ -462,7 +464,9 @@ def per_class_curves(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _report_json(evaluated: DataFrame) -> DataFrame:
-    c = metrics.confusion_counts(scores.apply_threshold(evaluated, 0.5, inclusive=False), RUN)
+    """Per run: log loss and the report, from one aggregation of the evaluated rows."""
+    c = metrics.confusion_counts(scores.apply_threshold(evaluated, 0.5, inclusive=False), RUN,
+                                 extra=[metrics.mean_log_loss().alias("log_loss")])
     col = F.col
     p0, r0 = ratio(col("tn"), col("tn") + col("fn")), ratio(col("tn"), col("tn") + col("fp"))
     p1, r1 = ratio(col("tp"), col("tp") + col("fp")), ratio(col("tp"), col("tp") + col("fn"))
@@ -480,19 +484,13 @@ def _report_json(evaluated: DataFrame) -> DataFrame:
         ((col("tp") + col("tn")) / n).alias("accuracy"),
         entry((p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n).alias("macro avg"),
         entry(wavg(p0, p1), wavg(r0, r1), wavg(f0, f1), n).alias("weighted avg"))
-    return c.select(*RUN, F.to_json(report).alias("report"))
+    return c.select(*RUN, "log_loss", F.to_json(report).alias("report"))
 
 
 def run_reports(spark: SparkSession, path: str) -> DataFrame:
     """Per run: log loss and the classification report as a JSON document."""
     t = common.tables(spark, path)
-    ev = common.evaluated(t)
-    ll = metrics.log_loss(ev).select(*[F.col(k).alias("_l_" + k) for k in RUN], "log_loss")
-    rep = _report_json(ev)
-    cond = F.lit(True)
-    for k in RUN:
-        cond = cond & F.col(k).eqNullSafe(F.col("_l_" + k))
-    return rep.join(ll, cond).select(*RUN, "log_loss", "report")
+    return _report_json(common.evaluated(t))
 
 
 def write_report(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
