@@ -382,7 +382,9 @@ LEFT JOIN band b ON b.model = g.model AND b.level IS NOT DISTINCT FROM g.level A
 def performance_vs_volume(spark: SparkSession, path: str) -> DataFrame:
     """Mean F1 ± std across runs per model and test step, beside the step's illicit count."""
     t = common.tables(spark, path)
-    return metrics.performance_vs_volume(common.evaluated(t), common.runs(t), common.labelled(t))
+    # The labelled rows feed both the evaluated scores and the illicit counts; clean them once.
+    lab = materialize(common.labelled(t))
+    return metrics.performance_vs_volume(scores.evaluated_rows(common.current(t), lab), common.runs(t), lab)
 
 
 PERFORMANCE_VS_VOLUME_SQL = with_views(EVALUATED_SQL + "," + _STEPS + "," + _STEP_COUNTS + _F1_RUN_STEP + """,
