@@ -60,3 +60,30 @@ def test_hot_sources_join_like_the_rest(spark, hot_rows):
     got = explore.edges_with_time(t.edges(), common.transactions(t, ("id", "time_step")), hot_rows=hot_rows)
     expected = duck_for(folder).execute(preparation.EDGES_WITH_TIME_SQL).df()
     assert_same_rows(got, expected)
+
+
+def test_degree_histogram_matches_brute_force(spark):
+    # Hand-built dated edges: a hub source and a hub target, a self loop, repeated rows,
+    # null targets and a null step.
+    rows = ([(1, 100 + k, 5) for k in range(40)] + [(1, 100, 5)] * 3
+            + [(200 + k, 7, 5) for k in range(25)] + [(7, 7, 5), (7, 7, 5)]
+            + [(3, None, 5), (3, None, 5), (3, 4, 5), (4, 3, 5)]
+            + [(9, 10, None), (9, 10, None), (9, 11, None), (12, None, None)]
+            + [(1, 100, 6), (2, 100, 6)])
+    dated = spark.createDataFrame(rows, "txId1 bigint, txId2 bigint, time_step int")
+    got = explore.degree_histogram(dated).toPandas()
+
+    pairs = {(s, a, b) for a, b, s in rows if b is not None}
+    degree = {}
+    for s, a, b in pairs:
+        degree[(s, "out", a)] = degree.get((s, "out", a), 0) + 1
+        degree[(s, "in", b)] = degree.get((s, "in", b), 0) + 1
+    expected = {}
+    for (s, d, _), k in degree.items():
+        n, e = expected.get((s, d, k), (0, 0))
+        expected[(s, d, k)] = (n + 1, e + k)
+    mine = {(None if r.time_step != r.time_step or r.time_step is None else int(r.time_step),
+             r.direction, int(r.degree)): (int(r.n_nodes), int(r.n_edges)) for r in got.itertuples()}
+    assert mine == expected
+    assert expected[(5, "out", 40)] == (1, 40)
+    assert expected[(5, "in", 26)] == (1, 26)
