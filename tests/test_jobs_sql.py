@@ -33,7 +33,8 @@ def test_matches_sql_on_dirty_tables(spark, tmp_path, mod, name):
     assert_same_rows(got, expected, rel=1e-9, abs_=1e-9)
 
 
-@pytest.mark.parametrize("name", ["holdout_split", "expanding_folds", "stratified_folds", "label_quality_report"])
+@pytest.mark.parametrize("name", ["holdout_split", "expanding_folds", "stratified_folds", "label_quality_report",
+                                  "edge_degree_profile"])
 def test_matches_sql_at_sf001(spark, name):
     folder = data_path("sf0.01")
     mod = exploration if hasattr(exploration, name) else preparation
