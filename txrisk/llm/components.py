@@ -1,0 +1,37 @@
+"""Connected components of a link table, without gathering a component anywhere."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from txrisk.operators.materialize import materialize
+
+
+def smallest_reachable(links: DataFrame, node: str = "node", root: str = "root") -> DataFrame:
+    """``(node, root)`` for each value in the link columns ``a`` and ``b``: the smallest
+    value it reaches.
+
+    Alternates two steps until no link changes. The first hangs each node's larger
+    neighbours on its smallest neighbour, the second does so with its smaller ones. What
+    remains are stars around the roots. Both steps are grouped minima and joins, so a node
+    with any number of links is spread over tasks.
+    """
+    edges = materialize(links.where("a != b").select(F.greatest("a", "b").alias("u"),
+                                                     F.least("a", "b").alias("v")).distinct())
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.min("v").alias("low"))
+        low = low.select("u", F.least("u", "low").alias("low"))
+        hung = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        low = hung.groupBy("u").agg(F.min("v").alias("low"))
+        moved = hung.join(low, "u")
+        edges = materialize(
+            moved.where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+            .unionByName(low.select("u", F.col("low").alias("v"))).distinct())
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
+            return edges.select(F.col("u").alias(node), F.col("v").alias(root)).unionByName(
+                edges.select(F.col("v").alias(node), F.col("v").alias(root)).distinct())
+        state = now
