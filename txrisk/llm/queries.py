@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm import bpe, exact_dedup, near_dedup, packing, quality, secret_scan
+from txrisk.llm import bpe, exact_dedup, near_dedup, packing, quality, repeated_passages, secret_scan
 
 GOOD = 0.3  # the least quality score of a document worth keeping
 
@@ -76,3 +76,9 @@ def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return spans.select("doc_id", *[count(k).alias(f"n_{name}") for k, name in enumerate(kinds)],
                         F.sha2(secret_scan.span_list(base), 256).alias("base_sha256"),
                         secret_scan.span_list(F.col("spans")).alias("spans"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts and a digest of each document without passages of earlier ones."""
+    found = repeated_passages.without_repeats(read(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
