@@ -27,7 +27,6 @@ from itertools import chain, compress
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,17 +80,17 @@ class Windows:
         begins = np.cumsum([0] + [len(t or b"") + 1 for t in texts])[:-1]
         text = np.searchsorted(begins, starts, side="right") - 1
         count = max(0, len(text) - WINDOW + 1)
-        self._inside = np.flatnonzero(text[:count] == text[len(text) - count:])
+        # Where each window starts, in words from the first text's start.
+        self.place = np.flatnonzero(text[:count] == text[len(text) - count:])
         anchors = _grams(self._hashes, ANCHOR)
         smallest = anchors[:count].copy()
         for k in range(1, WINDOW - ANCHOR + 1):
             np.minimum(smallest, anchors[k:k + count], out=smallest)
-        self.text = text[self._inside]
-        self.place = self._inside - np.searchsorted(text, self.text)
-        self.anchor = smallest[self._inside]
+        self.text = text[self.place]
+        self.anchor = smallest[self.place]
 
     def hashes(self, chosen: np.ndarray) -> np.ndarray:
-        return _grams(self._hashes, WINDOW)[self._inside[chosen]]
+        return _grams(self._hashes, WINDOW)[self.place[chosen]]
 
 
 def _pieces(texts: list[bytes | None], ids: np.ndarray) -> Iterator[tuple[list[bytes | None], np.ndarray]]:
@@ -131,26 +130,27 @@ def shared_anchors(texts: DataFrame) -> np.ndarray:
     return bitmap
 
 
+def _in_order(table: pa.Table) -> tuple[list[int], list[bytes]]:
+    """Ids and texts of a shard, in the same order however the rows arrive."""
+    rows = sorted(zip(table.column("id").to_pylist(), (t or b"" for t in table.column("text").to_pylist())))
+    return [i for i, _ in rows], [t for _, t in rows]
+
+
 def _first_places(table: pa.Table, bitmap: np.ndarray) -> pa.Table:
-    """Each distinct window of a shard that passes the bitmap: where it is first, and the
-    largest id that has it."""
-    ids, texts = table.column("id").to_numpy(), table.column("text").to_pylist()
+    """Each distinct window of a shard that passes the bitmap: its first place, the id there,
+    and the largest id that has it, where that is another one."""
+    ids, texts = _in_order(table)
     found = Windows(texts)
     bit = found.anchor >> np.uint64(64 - BITMAP_BITS)
     chosen = np.flatnonzero(bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1))
-    window, doc, place = found.hashes(chosen), ids[found.text[chosen]], found.place[chosen]
-    order = np.lexsort((doc, window))
-    window, doc, place, row = window[order], doc[order], place[order], found.text[chosen][order]
+    window, doc, place = found.hashes(chosen), np.array(ids)[found.text[chosen]], found.place[chosen]
+    order = np.argsort(window, kind="stable")
+    window, doc, place = window[order], doc[order], place[order]
     first = np.flatnonzero(np.diff(window, prepend=window[:1] + np.uint64(1)) != 0)
     last = np.append(first[1:], len(window))[:len(first)] - 1
     shard = np.full(len(first), table.column("shard")[0].as_py(), dtype=np.int32)
-    return pa.table({"window": window[first].view(np.int64), "shard": shard, "digest": _digests(texts)[row[first]],
-                     "low": doc[first], "high": doc[last], "place": place[first].astype(np.int32)})
-
-
-def _digests(texts: list[bytes | None]) -> np.ndarray:
-    """A hash that finds a text again in its shard, whatever order the rows come in."""
-    return np.array([xxhash.xxh64_intdigest(t or b"") for t in texts], dtype=np.uint64).view(np.int64)
+    return pa.table({"window": window[first].view(np.int64), "shard": shard, "place": place[first].astype(np.int32),
+                     "low": doc[first], "high": pa.array(doc[last], mask=doc[last] == doc[first])})
 
 
 class Passages:
@@ -206,24 +206,23 @@ def _alike(a: str, b: str) -> int:
 
 def _kept_words(table: pa.Table, places: pa.Table) -> pa.Table:
     """The documents of a shard without the passages that an earlier document has."""
-    ids, texts = table.column("id").to_pylist(), table.column("text").to_pylist()
+    ids, texts = _in_order(table)
     letters: dict[bytes, str] = {}
-    words = [(t or b"").split() for t in texts]
+    words = [t.split() for t in texts]
     # One letter for each distinct word, so that the automaton takes a word at a time.
     for word in set(chain.from_iterable(words)):
         letters[word] = chr(len(letters) + 1)
     spelt = ["".join(map(letters.__getitem__, text)) for text in words]
-    by_digest = dict(zip(_digests(texts).tolist(), spelt))
+    whole = "".join(spelt)
 
-    digest, place, first = (places.column(c).to_numpy() for c in ("digest", "place", "first"))
-    order = np.lexsort((place, digest))
-    digest, place, first = digest[order], place[order].astype(np.int64), first[order]
+    place, first = (places.column(c).to_numpy() for c in ("place", "first"))
+    order = np.argsort(place)
+    place, first = place[order].astype(np.int64), first[order]
     # Neighbouring windows that are first found in the same document make one passage.
-    joined = (np.diff(digest) == 0) & (np.diff(place) == 1) & (np.diff(first) == 0)
-    starts = np.flatnonzero(np.append(True, ~joined))[:len(digest)]
-    ends = np.append(starts[1:], len(digest))[:len(starts)] - 1
-    passages = Passages([(by_digest[d][a:b + WINDOW], f) for d, a, b, f in zip(
-        digest[starts].tolist(), place[starts].tolist(), place[ends].tolist(), first[starts].tolist())])
+    starts = np.flatnonzero(np.append(True, (np.diff(place) != 1) | (np.diff(first) != 0)))[:len(place)]
+    ends = np.append(starts[1:], len(place))[:len(starts)] - 1
+    passages = Passages([(whole[a:b + WINDOW], f) for a, b, f in zip(
+        place[starts].tolist(), place[ends].tolist(), first[starts].tolist())])
 
     removed, kept = [], []
     for own, text, spelling in zip(ids, words, spelt):
@@ -250,10 +249,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sharded = texts.withColumn("shard", shard)
     places = sharded.groupBy("shard").applyInArrow(
         lambda table: _first_places(table, bitmap.value),
-        "window long, shard int, digest long, low long, high long, place int")
+        "window long, shard int, place int, low long, high long")
     first = F.min("low").over(Window.partitionBy("window"))
-    passages = (places.withColumn("first", first).where("first < high")
-                .select("shard", "digest", "place", "first"))
+    passages = (places.withColumn("first", first).where("first < coalesce(high, low)")
+                .select("shard", "place", "first"))
     kept = sharded.groupBy("shard").cogroup(passages.groupBy("shard")).applyInArrow(
         _kept_words, "id long, n_words long, n_removed long, kept binary")
     return kept.select(F.nullif("id", F.lit(LAST)).alias(id_col), "n_words", "n_removed",
