@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 13
 ANCHOR = 5
+ANCHOR_BITS = 40  # enough to fill the bitmap, and fewer bytes to shuffle
 BITMAP_BITS = 27
 SHARD_BYTES = 2 << 20
 PIECE_BYTES = 1 << 20
@@ -82,7 +83,7 @@ class Windows:
         count = max(0, len(text) - WINDOW + 1)
         # Where each window starts, in words from the first text's start.
         self.place = np.flatnonzero(text[:count] == text[len(text) - count:])
-        anchors = _grams(self._hashes, ANCHOR)
+        anchors = _grams(self._hashes, ANCHOR) >> np.uint64(64 - ANCHOR_BITS)
         smallest = anchors[:count].copy()
         for k in range(1, WINDOW - ANCHOR + 1):
             np.minimum(smallest, anchors[k:k + count], out=smallest)
@@ -121,9 +122,9 @@ def shared_anchors(texts: DataFrame) -> np.ndarray:
 
     shared = (texts.mapInArrow(anchors, "anchor long, low long, high long").groupBy("anchor")
               .agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high"))
-    bit = F.shiftrightunsigned("anchor", 64 - BITMAP_BITS)
+    bit = F.shiftrightunsigned("anchor", ANCHOR_BITS - BITMAP_BITS)
     marks = (shared.groupBy(F.shiftright(bit, 6).cast("int").alias("at"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - BITMAP_BITS}) & 63 as int))"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {ANCHOR_BITS - BITMAP_BITS}) & 63 as int))"))
                   .alias("bits")).toArrow())
     bitmap = np.zeros(1 << (BITMAP_BITS - 6), dtype=np.uint64)
     bitmap[marks.column("at").to_numpy()] = marks.column("bits").to_numpy().view(np.uint64)
@@ -141,7 +142,7 @@ def _first_places(table: pa.Table, bitmap: np.ndarray) -> pa.Table:
     and the largest id that has it, where that is another one."""
     ids, texts = _in_order(table)
     found = Windows(texts)
-    bit = found.anchor >> np.uint64(64 - BITMAP_BITS)
+    bit = found.anchor >> np.uint64(ANCHOR_BITS - BITMAP_BITS)
     chosen = np.flatnonzero(bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1))
     window, doc, place = found.hashes(chosen), np.array(ids)[found.text[chosen]], found.place[chosen]
     order = np.argsort(window, kind="stable")
