@@ -99,7 +99,7 @@ def records(archive: io.BufferedIOBase) -> Iterator[tuple]:
         block = archive.read(int(fields["content-length"][0]))
         get = lambda key: fields.get(key, [None])[0]
         kind, payload, digest, size = get("warc-type"), block, get("warc-payload-digest"), len(block)
-        if "application/http" in (get("content-type") or ""):
+        if kind in ("response", "revisit") and "application/http" in (get("content-type") or ""):
             head, _, payload = block.partition(b"\r\n\r\n")
             size = len(payload)
             if kind == "revisit":  # what it stands for is as long as its HTTP header says
