@@ -7,10 +7,13 @@ tables (nulls, repeated rows, conflicting labels) and compared row for row.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_path, duck_for
 from txrisk.operators import explore
-from txrisk.plans import common, exploration, preparation, search, streams, trees
+from txrisk.plans import exploration, preparation, search, streams, trees
+from txrisk.plans.sql_views import CLASS_CODE_SQL
+from txrisk.sources import sinks
 
 MODULES = [preparation, exploration, trees, search, streams]
 
@@ -53,14 +56,19 @@ def test_positional_names_restore_the_declared_layout(spark, tmp_path):
     assert_same_rows(got, expected)
 
 
-@pytest.mark.parametrize("hot_rows", [1, 3])
-def test_hot_sources_join_like_the_rest(spark, hot_rows):
-    # A low threshold sends the busiest sources through the broadcast half of the join.
+def test_invalid_class_text_is_quarantined_as_delivered(spark, tmp_path):
     folder = data_path("odd")
-    t = common.tables(spark, folder)
-    got = explore.edges_with_time(t.edges(), common.transactions(t, ("id", "time_step")), hot_rows=hot_rows)
-    expected = duck_for(folder).execute(preparation.EDGES_WITH_TIME_SQL).df()
-    assert_same_rows(got, expected)
+    preparation.encode_classes(spark, folder, quarantine=str(tmp_path))
+    preparation.encode_classes(spark, folder, quarantine=str(tmp_path))
+    got = spark.read.parquet(sinks.latest_version(spark, str(tmp_path)))
+    expected = duck_for(folder).execute(
+        f"SELECT txId, class FROM tx_classes WHERE {CLASS_CODE_SQL} IS NULL").df()
+    assert_same_rows(got.select("txId", F.col("raw_class").alias("class")), expected)
+
+
+def test_stored_state_is_found_by_later_sessions(spark):
+    """Each session has a checkpoint folder of its own; stored state must lie outside it."""
+    assert not sinks.shared_folder(spark, "runs").startswith(spark.sparkContext.getCheckpointDir())
 
 
 def test_degree_histogram_matches_brute_force(spark):

@@ -6,8 +6,6 @@ prepared tables in DuckDB and accuracy on the held-out test steps.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 
 from conftest import data_path, duck_for
@@ -33,10 +31,24 @@ def test_forest_scores_every_held_out_row_and_ranks_illicit_first(spark):
     assert _auc(got["score"].to_numpy(), got["label"].to_numpy()) > 0.8
 
 
-def test_logistic_regression_has_one_finite_coefficient_per_feature(spark):
-    got = modeling.logistic_regression(spark, data_path("odd")).collect()
+def test_logistic_regression_is_optimal_on_complete_rows(spark):
+    """At the optimum of C * log loss + |w|² / 2, each weight equals C times its gradient sum."""
+    path = data_path("sf0.1")
+    got = modeling.logistic_regression(spark, path).collect()
     assert [r["term"] for r in got] == modeling.FEATURES + ["(intercept)"]
-    assert all(math.isfinite(r["coefficient"]) for r in got)
+    rows = duck_for(path).execute(with_views(TRANSACTIONS_SQL, """
+        SELECT f.*, l.label FROM (SELECT DISTINCT * FROM tx_features) f
+        JOIN (SELECT id, label FROM labelled WHERE time_step BETWEEN 0 AND 34) l ON f.id = l.id""")).df()
+    rows = rows.dropna(subset=modeling.FEATURES)
+    x, y = rows[modeling.FEATURES].to_numpy(dtype=float), rows["label"].to_numpy(dtype=float)
+    w = np.array([r["coefficient"] for r in got])
+    residual = y - 1 / (1 + np.exp(-(x @ w[:-1] + w[-1])))
+    assert abs(residual.sum()) < 0.05 * len(y) ** 0.5
+    assert np.abs(x.T @ residual - w[:-1]).max() < 0.02 * np.abs(x).sum(axis=0).max() ** 0.5
+
+
+def test_logistic_regression_without_complete_rows_is_empty(spark):
+    assert modeling.logistic_regression(spark, data_path("odd")).collect() == []
 
 
 def test_boosting_history_has_every_round_for_both_parts(spark):
@@ -50,8 +62,7 @@ def test_boosting_history_has_every_round_for_both_parts(spark):
 
 
 def test_search_budget_alone_ends_the_search_after_a_first_trial(spark):
-    got = modeling.hyperparameter_search(spark, data_path("odd"), budget_seconds=0.0, n_folds=3,
-                                         max_trials=None).toPandas()
+    got = modeling.hyperparameter_search(spark, data_path("odd"), budget_seconds=0.0, n_folds=3).toPandas()
     assert list(got["trial"]) == [0, -1]
     assert got["loss"].between(0.0, 1.0).all()
     assert got.loc[got["trial"] == -1, "config"].iloc[0] == got.loc[got["trial"] == 0, "config"].iloc[0]

@@ -46,3 +46,6 @@ def boosting_params(preset: str) -> dict:
                 minInstancesPerNode=p["min_leaf_rows"], stepSize=p["rate"],
                 subsamplingRate=p["row_sample"], featureSubsetStrategy=str(p["col_sample"])
                 if p["col_sample"] < 1.0 else "all")
+
+# Trees of a forest whose settings are left at their defaults.
+FOREST_DEFAULT_TREES = 100

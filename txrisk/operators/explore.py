@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions import class_code, row_fingerprint
-from txrisk.operators.joins import hot_key_join
+from txrisk.operators.joins import salted_join
 from txrisk.operators.materialize import materialize
 from txrisk.operators.prepare import split_column
 from txrisk.sources.tables import feature_names
@@ -143,15 +143,12 @@ def label_quality_report(features: DataFrame, classes: DataFrame, first: int = 1
     return totals.select(F.explode(cells).alias("c")).select("c.check", "c.n")
 
 
-def edges_with_time(edges: DataFrame, txs: DataFrame, hot_rows: int = 100_000) -> DataFrame:
+def edges_with_time(edges: DataFrame, txs: DataFrame) -> DataFrame:
     """Edges whose source is a transaction, dated by the source's time step.
 
-    One source can carry a large share of all edges, so hot sources are split off and
-    joined against a broadcast of their few transaction rows.
+    One source can carry a large share of all edges, so the join is salted.
     """
-    # Both halves of the hot-key join read the transactions; clean them once.
-    src = materialize(txs.select(F.col("id").alias("_src"), "time_step"))
-    j = hot_key_join(edges, src, "txId1", "_src", hot_rows=hot_rows)
+    j = salted_join(edges, txs.select(F.col("id").alias("_src"), "time_step"), "txId1", "_src")
     return j.select("txId1", "txId2", "time_step")
 
 

@@ -6,22 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_key_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                 max_hot_keys: int = 1000, hot_rows: int = 100_000) -> DataFrame:
-    """Inner join of ``big`` with ``small`` (one row per key) that splits off hot keys.
+def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, salts: int = 8) -> DataFrame:
+    """Inner join of ``big`` with the narrow table ``small`` (one row per key).
 
-    Keys of ``big`` with more than ``hot_rows`` rows (at most ``max_hot_keys`` of them,
-    the largest first) join a broadcast copy of their few ``small`` rows; all other keys
-    take an ordinary shuffle join, which no longer carries the hot keys. The broadcast
-    side is bounded by ``max_hot_keys`` rows by construction. Keys beyond that bound fall
-    back to the shuffle join, where adaptive skew handling still splits them.
+    The rows of every key of ``big`` are dealt over ``salts`` groups by their other columns,
+    and ``small`` is repeated once for each, so a key's rows meet in as many tasks.
     """
-    counts = big.groupBy(F.col(big_key).alias("_hk")).agg(F.count(F.lit(1)).alias("_hn"))
-    hot = (counts.filter(F.col("_hn") > hot_rows)
-           .orderBy(F.col("_hn").desc(), F.col("_hk")).limit(max_hot_keys).select("_hk"))
-    hot_small = small.join(F.broadcast(hot), small[small_key] == hot["_hk"], "left_semi")
-    is_hot = big.join(F.broadcast(hot), big[big_key] == hot["_hk"], "left_semi")
-    not_hot = big.join(F.broadcast(hot), big[big_key] == hot["_hk"], "left_anti")
-    hot_part = is_hot.join(F.broadcast(hot_small), is_hot[big_key] == hot_small[small_key])
-    cold_part = not_hot.join(small, not_hot[big_key] == small[small_key])
-    return hot_part.unionByName(cold_part)
+    salt = F.pmod(F.xxhash64(*big.columns), F.lit(salts)).cast("int")
+    dealt = small.withColumn("_small_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    on = (F.col(big_key) == F.col(small_key)) & (F.col("_salt") == F.col("_small_salt"))
+    return big.withColumn("_salt", salt).join(dealt, on).drop("_salt", "_small_salt")

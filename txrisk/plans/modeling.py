@@ -9,6 +9,7 @@ epochs, never over rows.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import random
 import time
@@ -53,8 +54,14 @@ def cumulative_variance(spark: SparkSession, path: str) -> DataFrame:
 
 
 def logistic_regression(spark: SparkSession, path: str) -> DataFrame:
-    """Coefficients of an L2 logistic regression (C = 1) on raw complete training rows."""
+    """Coefficients of an L2 logistic regression (C = 1) on raw training rows without nulls.
+
+    Without any complete row there is nothing to fit, and the result is empty.
+    """
     train, _ = _design(spark, path)
+    train = train.dropna(subset=FEATURES)
+    if train.isEmpty():
+        return spark.createDataFrame([], "term STRING, coefficient DOUBLE")
     model = classifiers.fit(train, "lr")
     lr = model.stages[-1]
     coef = [float(x) for x in lr.coefficients.toArray()]
@@ -173,7 +180,7 @@ def repeated_fit_predict(spark: SparkSession, path: str, family: str = "rf", run
                          seed: int = 123) -> DataFrame:
     """Refit and predict ``runs`` times with seeds seed + run on the same split."""
     train, test = _design(spark, path)
-    kw = dict(n_trees=presets.FOREST_WALK_FORWARD_TREES) if family == "rf" else {}
+    kw = dict(n_trees=presets.FOREST_DEFAULT_TREES) if family == "rf" else {}
     models = in_parallel(lambda r: classifiers.fit(train, family, seed=seed + r, **kw), range(runs))
     out = None
     for r, model in enumerate(models):
@@ -201,7 +208,7 @@ def _tuned_f1(scored: DataFrame, by) -> DataFrame:
 def walk_forward_evaluation(spark: SparkSession, path: str, family: str = "rf") -> DataFrame:
     """Per walk-forward fold: fit, tune the threshold on the fold's validation rows and score;
     then refit on all training rows and evaluate on test at the mean fold threshold and at
-    the test-tuned threshold."""
+    the test-tuned threshold. The stage ``validation_mean`` averages the folds."""
     train, test = _design(spark, path)
     folds = splits.expanding_folds(train.select("id", "time_step", "label"))
     kw = (dict(n_trees=presets.FOREST_WALK_FORWARD_TREES) if family == "rf"
@@ -220,7 +227,10 @@ def walk_forward_evaluation(spark: SparkSession, path: str, family: str = "rf")
     folds_df = results[0]
     for r in results[1:]:
         folds_df = folds_df.unionByName(r)
-    mean_th = folds_df.agg(F.avg("threshold")).first()[0]
+    folds_df = materialize(folds_df)
+    mean = folds_df.agg(*[F.avg(c).alias(c) for c in ("threshold", "f1", "precision", "recall")]).select(
+        F.lit("validation_mean").alias("stage"), F.lit(None).cast("int").alias("fold"), "*")
+    mean_th = mean.first()["threshold"]
     full = classifiers.fit(fit_rows, "rf" if family == "rf" else "lgbm", **kw)
     s = classifiers.score(full, test).withColumn("_g", F.lit(0))
     at_mean = metrics.binary_metrics(metrics.confusion_counts(
@@ -229,7 +239,7 @@ def walk_forward_evaluation(spark: SparkSession, path: str, family: str = "rf")
                              F.lit(mean_th).alias("threshold"), "f1", "precision", "recall")
     tuned = _tuned_f1(s, ["_g"]).select(F.lit("test_tuned").alias("stage"), F.lit(None).cast("int").alias("fold"),
                                         "threshold", "f1", "precision", "recall")
-    return folds_df.unionByName(at_mean).unionByName(tuned)
+    return folds_df.unionByName(mean).unionByName(at_mean).unionByName(tuned)
 
 
 def holdout_evaluation(spark: SparkSession, path: str, preset: str = "holdout") -> DataFrame:
@@ -253,23 +263,25 @@ def model_comparison(spark: SparkSession, path: str, fold_counts=(10,), weightin
     """Grid of fold count × class weighting × model family: cross-validated F1, test F1 and
     per-step test F1, logged as runs. Returns one metric per row."""
     train, test = _design(spark, path)
+    source = hashlib.sha1(path.encode()).hexdigest()[:12]
     out = None
-    runs = []
     for k in fold_counts:
         folds = splits.stratified_folds(train.select("id", "time_step", "label"), k)
         for weighted in weightings:
             for fam in families:
-                run_id = f"{fam}-{k}-{int(weighted)}"
+                run_id = f"{fam}-{k}-{int(weighted)}-{seed}-{source}"
                 cv = _fold_scores(train, folds, fam, weighted, seed, k)
                 per_fold = metrics.binary_metrics(metrics.confusion_counts(cv, ["fold"]))
                 cv_m = per_fold.agg(F.avg("f1").alias("cv_f1_mean"), F.stddev_pop("f1").alias("cv_f1_std"),
-                                    F.avg("accuracy").alias("cv_micro_f1_mean"))
+                                    F.avg("accuracy").alias("cv_micro_f1_mean"),
+                                    F.stddev_pop("accuracy").alias("cv_micro_f1_std"))
                 fit_rows = prepare.fixed_class_weights(train, *presets.CLASS_WEIGHTS) if weighted else train
                 model = classifiers.fit(fit_rows, fam, weighted=weighted, seed=seed)
                 s = classifiers.score(model, test).withColumn("_g", F.lit(0))
                 test_m = metrics.binary_metrics(metrics.confusion_counts(s, ["_g"])).select(
                     F.col("f1").alias("test_f1"), F.col("precision").alias("test_precision"),
-                    F.col("recall").alias("test_recall"), F.col("roc_auc").alias("test_hard_auc"))
+                    F.col("recall").alias("test_recall"), F.col("roc_auc").alias("test_hard_auc"),
+                    F.col("accuracy").alias("test_accuracy"), F.col("macro_f1").alias("test_macro_f1"))
                 steps = metrics.f1_per_run_step(s.withColumn("model", F.lit(fam)).withColumn("level", F.lit(None))
                                                 .withColumn("run", F.lit(0)))
                 step_rows = steps.select(F.concat(F.lit("test_f1_step_"), F.col("time_step").cast("string"))
@@ -282,7 +294,6 @@ def model_comparison(spark: SparkSession, path: str, fold_counts=(10,), weightin
                                    F.lit(fam).alias("model"), F.lit(k).alias("folds"),
                                    F.lit(weighted).alias("weighted"), "metric", "value")
                 out = long if out is None else out.unionByName(long)
-                runs.append((run_id, fam, k, weighted))
     if store is None:
         store = sinks.shared_folder(spark, "txrisk/run_store/comparison")
     run_rows = out.groupBy("experiment", "run_id", "model", "folds", "weighted").agg(
@@ -304,12 +315,10 @@ _SEARCH_SPACE = {
 
 
 def hyperparameter_search(spark: SparkSession, path: str, budget_seconds: float = 1800.0, n_folds: int = 10,
-                          max_trials: int | None = 4, seed: int = 0) -> DataFrame:
+                          seed: int = 0) -> DataFrame:
     """Time-budgeted random search over forest settings with stratified k-fold CV.
 
-    Trials run until the budget or ``max_trials`` is used up (``None``: the budget
-    alone decides); each trial's loss is
-    1 − mean fold F1. Every trial is returned (and the winner refit and scored on test,
+    No trial starts after the budget is used up; each trial's loss is 1 − mean fold F1. Every trial is returned (and the winner refit and scored on test,
     as the last row with trial = -1).
     """
     train, test = _design(spark, path)
@@ -320,8 +329,7 @@ def hyperparameter_search(spark: SparkSession, path: str, budget_seconds: float
     best = None
     for trial in itertools.count():
         # The first trial always runs, so a search always has a winner to evaluate.
-        over_budget = trial > 0 and time.monotonic() - start > budget_seconds
-        if over_budget or (max_trials is not None and trial >= max(max_trials, 1)):
+        if trial > 0 and time.monotonic() - start > budget_seconds:
             break
         cfg = dict(numTrees=rng.randint(*_SEARCH_SPACE["numTrees"]), maxDepth=rng.randint(*_SEARCH_SPACE["maxDepth"]),
                    featureSubsetStrategy=str(round(rng.uniform(*_SEARCH_SPACE["featureSubsetStrategy"]), 3)),

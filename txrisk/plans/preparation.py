@@ -6,6 +6,8 @@ Each job takes the folder of Parquet tables and returns one lazy DataFrame. The
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from txrisk.models import features as feats
 from txrisk.operators import explore, prepare, splits
 from txrisk.plans import common
 from txrisk.plans.sql_views import CLASS_CODE_SQL, CLASS_NAME_SQL, TRANSACTIONS_SQL, with_views
-from txrisk.sources import tables
+from txrisk.sources import sinks, tables
 from txrisk.sources.tables import model_feature_names
 
 
@@ -49,8 +51,16 @@ def name_features(spark: SparkSession, path: str) -> DataFrame:
 NAME_FEATURES_SQL = "SELECT * FROM tx_features"
 
 
-def encode_classes(spark: SparkSession, path: str) -> DataFrame:
-    """Integer labels (1 illicit, 0 licit, 2 unknown) of the rows with valid class text."""
+def encode_classes(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """Integer labels (1 illicit, 0 licit, 2 unknown) of the rows with valid class text.
+
+    The other rows are written with their raw text as a new version in the ``quarantine``
+    folder, which is a shared one for each input folder if none is given.
+    """
+    if quarantine is None:
+        tag = hashlib.sha1(path.encode()).hexdigest()[:12]
+        quarantine = sinks.shared_folder(spark, f"txrisk/quarantine/{tag}")
+    sinks.write_version(quarantined_classes(spark, path), quarantine)
     return prepare.encode_classes(common.tables(spark, path).classes())
 
 

@@ -16,9 +16,14 @@ from pyspark.sql.utils import AnalysisException
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
-    """A folder under the cluster's shared checkpoint folder (``spark.checkpoint.dir``), or
-    under the session's warehouse folder when no checkpoint folder is set."""
-    base = (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """A folder that later sessions find again: under ``spark.checkpoint.dir``, else next to
+    the session's own checkpoint folder, else under the warehouse folder.
+
+    Spark makes a new subfolder for the checkpoints of every session, so stored state must
+    not go there.
+    """
+    session = spark.sparkContext.getCheckpointDir()
+    base = (spark.conf.get("spark.checkpoint.dir", None) or (session and os.path.dirname(session.rstrip("/")))
             or spark.conf.get("spark.sql.warehouse.dir", None))
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
@@ -58,6 +63,13 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
     return os.path.join(folder, f"version={v[-1]}") if v else None
 
 
+def write_version(table: DataFrame, folder: str) -> str:
+    """Parquet, as a new version of ``folder``."""
+    target = _next_version(table.sparkSession, folder)
+    table.write.mode("errorifexists").parquet(target)
+    return target
+
+
 def write_importance_csv(table: DataFrame, folder: str) -> str:
     """CSV with a header, one folder per ``model_id``, as a new version of ``folder``."""
     target = _next_version(table.sparkSession, folder)
