@@ -31,7 +31,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 # How byte-level vocabularies split text before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 NEVER = 1 << 60
 
 
