@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_path, duck_for
+from txrisk.operators import curves
 from txrisk.plans import evaluation, modeling
 from txrisk.plans.sql_views import EVALUATED_SQL, with_views
 from txrisk.sources import sinks
@@ -59,6 +60,23 @@ def test_approximate_auc_is_within_two_per_mille(spark, folder):
             assert abs(row["roc_auc"] - exact) <= 0.002 * exact, (key, row["roc_auc"], exact)
 
 
+def test_approximate_auc_keeps_its_bound_on_close_scores(spark):
+    """Made-up runs: scores 1e-7 apart, perfectly and almost inversely ordered, and mixed."""
+    rng = np.random.default_rng(5)
+    close = 0.5 + np.arange(50) * 1e-7
+    runs = {"sorted": (close, np.arange(50) >= 25), "reversed": (close, (np.arange(50) < 25) | (np.arange(50) == 30)),
+            "mixed": (np.concatenate([0.5 + rng.random(2000) * 1e-6, rng.random(2000)]), rng.random(4000) < 0.3),
+            "one class": (close, np.ones(50, bool))}
+    frame = pd.concat([pd.DataFrame({"model": m, "level": -1.0, "run": 0, "score": s, "label": y.astype(int)})
+                       for m, (s, y) in runs.items()])
+    rows = spark.createDataFrame(frame).withColumn("level", F.lit(None).cast("double"))
+    got = {r["model"]: r["roc_auc"] for r in curves.approximate_roc_auc(rows).collect()}
+    assert set(got) == set(runs)
+    for model, g in frame.groupby("model"):
+        exact = _exact_auc(g)
+        assert got[model] == (None if exact is None else pytest.approx(exact, rel=0.002))
+
+
 def test_sketch_deciles_are_within_one_percent_of_rank(spark):
     path = data_path("sf0.01")
     got = evaluation.score_quantiles_approx(spark, path).toPandas()
@@ -103,19 +121,20 @@ def test_per_class_curves_match_brute_force(spark):
             np.testing.assert_allclose(act["precision"], exp["precision"], rtol=1e-12)
             np.testing.assert_allclose(act["recall"].astype(float), exp["recall"].astype(float), rtol=1e-12)
             np.testing.assert_allclose(act["fpr"].astype(float), exp["fpr"].astype(float), rtol=1e-12)
-        # Macro ROC: each class's curve from the origin, interpolated on the FPR grid.
-        grid = np.linspace(0.0, 1.0, 101)
-        tprs = []
+        # Macro ROC: each class's curve from the origin, at every FPR that either curve has.
+        ends = []
         for curve in ("0", "1"):
             c = _brute_curve(*inputs[curve]).sort_values("threshold", ascending=False)
             if c["fpr"].isna().any() or c["recall"].isna().any():
                 continue
-            fpr = np.concatenate([[0.0], c["fpr"].to_numpy(float)])
-            tpr = np.concatenate([[0.0], c["recall"].to_numpy(float)])
-            tprs.append(np.interp(grid, fpr, tpr))
+            ends.append((np.concatenate([[0.0], c["fpr"].to_numpy(float)]),
+                         np.concatenate([[0.0], c["recall"].to_numpy(float)])))
         macro = mine[mine["curve"] == "macro"].sort_values("fpr")
-        if tprs:
-            np.testing.assert_allclose(macro["tpr"].to_numpy(), np.mean(tprs, axis=0), atol=1e-9)
+        grid = np.unique(np.concatenate([f for f, _ in ends])) if ends else np.empty(0)
+        np.testing.assert_allclose(macro["fpr"].to_numpy(float), grid, atol=1e-12)
+        if ends:
+            np.testing.assert_allclose(macro["tpr"].to_numpy(), np.mean([np.interp(grid, f, t) for f, t in ends], axis=0),
+                                       atol=1e-9)
 
 
 def test_written_reports_read_back_equal(spark, tmp_path):

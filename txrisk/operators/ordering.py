@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left_cols: Sequence[str], right_prefix: str) -> Column:
+def null_safe_on(left_cols: Sequence[str], right_prefix: str) -> Column:
     cond = F.lit(True)
     for c in left_cols:
         cond = cond & F.col(c).eqNullSafe(F.col(right_prefix + c))
@@ -60,12 +60,35 @@ def running_totals(
     o = "_o_"
     offsets = ran.select(*[F.col(p).alias(o + p) for p in parts], F.col(cell).alias(o + cell),
                          *[(F.col("_run_" + v) - F.col(v)).alias(f"_off_{v}") for v in value_cols])
-    joined = within.join(offsets, _null_safe_on(parts, o) & (F.col(cell) == F.col(o + cell)))
+    joined = within.join(offsets, null_safe_on(parts, o) & (F.col(cell) == F.col(o + cell)))
     return joined.select(
         *base_cols, *[(F.col(f"_in_{v}") + F.col(f"_off_{v}")).alias(prefix + v) for v in value_cols]
     )
 
 
+def running_max_before(df: DataFrame, partition_cols: Sequence[str], key: Column, value_col: str, name: str,
+                       bits: int = 20, depth: int = 2) -> DataFrame:
+    """Add ``name``: the largest non-null ``value_col`` of the partition's rows with a smaller ``key``.
+
+    ``key`` is a BIGINT, unique per partition. Values may be structs. Cells work as in
+    ``running_totals``.
+    """
+    parts = list(partition_cols)
+    keyed = df.withColumn("_key", key)
+    before = lambda *cols: F.max(value_col).over(
+        Window.partitionBy(*cols).orderBy("_key").rowsBetween(Window.unboundedPreceding, -1))
+    if depth <= 0:
+        return keyed.withColumn(name, before(*parts)).drop("_key")
+    # The names of a level's columns, so that the levels above keep theirs.
+    cell, earlier_max = f"_cell{depth}", f"_earlier{depth}"
+    cut = keyed.withColumn(cell, F.shiftright("_key", bits))
+    cells = cut.groupBy(*parts, cell).agg(F.max(value_col).alias(value_col))
+    earlier = running_max_before(cells, parts, F.col(cell), value_col, earlier_max, bits, depth - 1)
+    earlier = earlier.select(*[F.col(p).alias("_e_" + p) for p in [*parts, cell]], earlier_max)
+    joined = cut.withColumn(name, before(*parts, cell)).join(earlier, null_safe_on([*parts, cell], "_e_"))
+    return joined.select(*df.columns, F.greatest(name, earlier_max).alias(name))
+
+
 def positions(
     df: DataFrame,
     step_col: str = "time_step",
@@ -93,6 +116,6 @@ def positions(
                             F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_step_off"),
                             F.sum("_n").over(whole).alias("_total"))
     # One row per (partition, step): at most a few hundred rows, safe to broadcast.
-    out = counted.join(F.broadcast(step_off), _null_safe_on(parts + [step_col], o))
+    out = counted.join(F.broadcast(step_off), null_safe_on(parts + [step_col], o))
     extra = [F.col("_total").alias(total_name)] if total_name else []
     return out.select(*df.columns, (F.col("cum__one") - 1 + F.col("_step_off")).alias(name), *extra)

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions import f1_expr, ordered_key, ratio
+from txrisk.functions import f1_expr, ratio
 from txrisk.operators import curves, metrics, scores
 from txrisk.operators.materialize import materialize
 from txrisk.plans import common
@@ -509,18 +509,11 @@ def write_report(spark: SparkSession, path: str, folder: str | None = None) -> D
     return reports
 
 
-def roc_auc_approx(spark: SparkSession, path: str, bin_bits: int = 36) -> DataFrame:
-    """ROC AUC from a log-scale histogram of scores: one aggregation plus running totals.
-
-    Scores that share a bin (the top bits of their order-preserving key) count as ties;
-    with the default bins each spans a relative score width of about 2^-16, which keeps
-    the error far below 0.2% on any score distribution that is not concentrated inside
-    single bins. Positive and negative counts stay exact.
-    """
+def roc_auc_approx(spark: SparkSession, path: str) -> DataFrame:
+    """Each run's ROC AUC from a histogram of its scores, within 0.2% of the exact value.
+    Positive and negative counts are exact."""
     t = common.tables(spark, path)
-    ev = common.evaluated(t)
-    binned = ev.withColumn("score", F.shiftright(ordered_key("score"), bin_bits).cast("double"))
-    return curves.roc_auc(curves.threshold_table(binned))
+    return curves.approximate_roc_auc(materialize(common.evaluated(t)))
 
 
 def score_quantiles_approx(spark: SparkSession, path: str, accuracy: int = 10_000) -> DataFrame:
