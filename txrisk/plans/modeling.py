@@ -9,6 +9,7 @@ epochs, never over rows.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 import random
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from txrisk.models import boosting, classifiers, network, presets
 from txrisk.models import features as feats
-from txrisk.operators import curves, metrics, prepare, splits
+from txrisk.operators import curves, importance, metrics, prepare, splits
 from txrisk.operators.materialize import materialize
 from txrisk.plans import common
 from txrisk.sources import sinks
@@ -88,10 +89,11 @@ def boosted_trees(spark: SparkSession, path: str, preset: str = "wrapper") -> Da
     return _scored(classifiers.fit(train, "lgbm", weighted=True, preset=preset), test, "boost")
 
 
-def boosted_trees_depthwise(spark: SparkSession, path: str) -> DataFrame:
+def boosted_trees_depthwise(spark: SparkSession, path: str,
+                            rounds: int = presets.DEPTHWISE["rounds"]) -> DataFrame:
     """Depth-wise boosting defaults (100 rounds, depth 6, rate 0.3); test-period scores."""
     train, test = _design(spark, path)
-    return _scored(classifiers.fit(train, "xgboost"), test, "boost_depthwise")
+    return _scored(classifiers.fit(train, "xgboost", maxIter=rounds), test, "boost_depthwise")
 
 
 def _holdout_frames(spark: SparkSession, path: str):
@@ -106,8 +108,9 @@ def boosting_history(spark: SparkSession, path: str, preset: str = "walk_forward
     """Per round: log loss and illicit F1 on weighted training rows and unweighted validation rows."""
     fit_rows, val_rows, _ = _holdout_frames(spark, path)
     model = classifiers.fit(fit_rows, "lgbm", weighted=True, preset=preset)
-    tr = boosting.history(boosting.staged_margins(model, fit_rows, keep=("id", "label", "weight")), weighted=True)
-    va = boosting.history(boosting.staged_margins(model, val_rows, keep=("id", "label")))
+    values = boosting.leaf_values(model)
+    tr = boosting.history(model, values, fit_rows, weighted=True)
+    va = boosting.history(model, values, val_rows)
     return (tr.withColumn("part", F.lit("train")).unionByName(va.withColumn("part", F.lit("validation")))
             .select("part", "round", "log_loss", "f1"))
 
@@ -117,11 +120,9 @@ def boosting_early_stop(spark: SparkSession, path: str, preset: str = "walk_forw
     """Boost, find the best validation round under a 50-round patience, score test rows with it."""
     fit_rows, val_rows, test = _holdout_frames(spark, path)
     model = classifiers.fit(fit_rows, "lgbm", weighted=True, preset=preset)
-    va = boosting.history(boosting.staged_margins(model, val_rows, keep=("id", "label")))
-    best = boosting.early_stop_round(va, patience)
-    margins = boosting.staged_margins(model, test, keep=("id", "time_step", "label"))
-    return (boosting.scores_at_round(margins, best, keep=("id", "time_step", "label"))
-            .withColumn("best_round", F.lit(best)))
+    values = boosting.leaf_values(model)
+    best = boosting.early_stop_round(boosting.history(model, values, val_rows), patience)
+    return boosting.scores_at_round(model, values, test, best).withColumn("best_round", F.lit(best))
 
 
 FIT_PARALLELISM = 4
@@ -205,25 +206,49 @@ def _tuned_f1(scored: DataFrame, by) -> DataFrame:
     return curves.best_threshold(curves.threshold_table(scored, by), by)
 
 
-def walk_forward_evaluation(spark: SparkSession, path: str, family: str = "rf") -> DataFrame:
+def _fold_rows(train: DataFrame, weighted: bool) -> DataFrame:
+    """Training rows tagged with their walk-forward folds. A row takes part in up to five."""
+    rows = prepare.fixed_class_weights(train, *presets.CLASS_WEIGHTS) if weighted else train
+    folds = splits.expanding_folds(train.select("id", "time_step", "label"))
+    return materialize(rows.join(folds.select("id", "fold", "split"), "id"))
+
+
+def fitted_importance(spark: SparkSession, path: str, preset: str = "walk_forward") -> DataFrame:
+    """Boost on each walk-forward fold; split count and total gain of every feature used."""
+    train, _ = _design(spark, path)
+    tagged = _fold_rows(train, weighted=True).filter(F.col("split") == "train")
+    models = in_parallel(lambda k: classifiers.fit(tagged.filter(F.col("fold") == k), "lgbm", weighted=True,
+                                                   preset=preset), range(5))
+    nodes = [boosting.node_dump(m, FEATURES, f"boost-{preset}", k) for k, m in enumerate(models)]
+    return importance.feature_importance(functools.reduce(DataFrame.unionByName, nodes))
+
+
+def walk_forward_evaluation(spark: SparkSession, path: str, family: str = "rf", preset: str = "walk_forward",
+                            patience: int = 50) -> DataFrame:
     """Per walk-forward fold: fit, tune the threshold on the fold's validation rows and score;
     then refit on all training rows and evaluate on test at the mean fold threshold and at
-    the test-tuned threshold. The stage ``validation_mean`` averages the folds."""
+    the test-tuned threshold. The stage ``validation_mean`` averages the folds.
+
+    Boosted models stop early: a fold is scored with the trees up to its best validation
+    round, and the refit takes as many rounds as the folds' best rounds average."""
+    boosted = family != "rf"
     train, test = _design(spark, path)
-    folds = splits.expanding_folds(train.select("id", "time_step", "label"))
-    kw = (dict(n_trees=presets.FOREST_WALK_FORWARD_TREES) if family == "rf"
-          else dict(preset="walk_forward", weighted=True))
-    fit_rows = train if family == "rf" else prepare.fixed_class_weights(train, *presets.CLASS_WEIGHTS)
-    # A row takes part in up to five folds; tag the rows once for all of them.
-    tagged = materialize(fit_rows.join(folds.select("id", "fold", "split"), "id"))
-    results = []
+    kw = dict(preset=preset, weighted=True) if boosted else dict(n_trees=presets.FOREST_WALK_FORWARD_TREES)
+    fit_rows = prepare.fixed_class_weights(train, *presets.CLASS_WEIGHTS) if boosted else train
+    tagged = _fold_rows(train, weighted=boosted)
+    results, rounds = [], []
     models = in_parallel(lambda k: classifiers.fit(tagged.filter((F.col("fold") == k) & (F.col("split") == "train")),
-                                                   "rf" if family == "rf" else "lgbm", **kw), range(5))
+                                                   "lgbm" if boosted else "rf", **kw), range(5))
     for k, model in enumerate(models):
-        part = tagged.filter(F.col("fold") == k)
-        s = classifiers.score(model, part.filter(F.col("split") == "validation")).withColumn("fold", F.lit(k))
-        results.append(_tuned_f1(s, ["fold"]).select(F.lit("validation").alias("stage"), "fold", "threshold",
-                                                     "f1", "precision", "recall"))
+        held = tagged.filter((F.col("fold") == k) & (F.col("split") == "validation"))
+        if boosted:
+            values = boosting.leaf_values(model)
+            rounds.append(boosting.early_stop_round(boosting.history(model, values, held), patience))
+            s = boosting.scores_at_round(model, values, held, rounds[-1])
+        else:
+            s = classifiers.score(model, held)
+        results.append(_tuned_f1(s.withColumn("fold", F.lit(k)), ["fold"]).select(
+            F.lit("validation").alias("stage"), "fold", "threshold", "f1", "precision", "recall"))
     folds_df = results[0]
     for r in results[1:]:
         folds_df = folds_df.unionByName(r)
@@ -231,7 +256,9 @@ def walk_forward_evaluation(spark: SparkSession, path: str, family: str = "rf")
     mean = folds_df.agg(*[F.avg(c).alias(c) for c in ("threshold", "f1", "precision", "recall")]).select(
         F.lit("validation_mean").alias("stage"), F.lit(None).cast("int").alias("fold"), "*")
     mean_th = mean.first()["threshold"]
-    full = classifiers.fit(fit_rows, "rf" if family == "rf" else "lgbm", **kw)
+    if boosted:
+        kw["maxIter"] = max(1, round(sum(rounds) / len(rounds)))
+    full = classifiers.fit(fit_rows, "lgbm" if boosted else "rf", **kw)
     s = classifiers.score(full, test).withColumn("_g", F.lit(0))
     at_mean = metrics.binary_metrics(metrics.confusion_counts(
         s.withColumn("prediction", (F.col("score") >= mean_th).cast("int")), ["_g"]))
@@ -258,6 +285,17 @@ def holdout_evaluation(spark: SparkSession, path: str, preset: str = "holdout")
     return a.unionByName(b)
 
 
+def _test_metrics(scored: DataFrame) -> dict[str, float | None]:
+    """Metrics of one model's test predictions, and its F1 in each test step."""
+    m = metrics.binary_metrics(metrics.confusion_counts(scored.withColumn("_g", F.lit(0)), ["_g"])).first()
+    steps = metrics.f1_per_run_step(scored.select("*", F.lit("").alias("model"), F.lit(None).alias("level"),
+                                                  F.lit(0).alias("run"))).select("time_step", "f1").collect()
+    names = {"f1": "f1", "precision": "precision", "recall": "recall", "hard_auc": "roc_auc",
+             "accuracy": "accuracy", "macro_f1": "macro_f1"}
+    return ({f"test_{name}": m[column] for name, column in names.items()}
+            | {f"test_f1_step_{r['time_step']}": r["f1"] for r in sorted(steps)})
+
+
 def model_comparison(spark: SparkSession, path: str, fold_counts=(10,), weightings=(True,),
                      families=("lr", "xgboost"), seed: int = 456, store: str | None = None) -> DataFrame:
     """Grid of fold count × class weighting × model family: cross-validated F1, test F1 and
@@ -277,19 +315,9 @@ def model_comparison(spark: SparkSession, path: str, fold_counts=(10,), weightin
                                     F.stddev_pop("accuracy").alias("cv_micro_f1_std"))
                 fit_rows = prepare.fixed_class_weights(train, *presets.CLASS_WEIGHTS) if weighted else train
                 model = classifiers.fit(fit_rows, fam, weighted=weighted, seed=seed)
-                s = classifiers.score(model, test).withColumn("_g", F.lit(0))
-                test_m = metrics.binary_metrics(metrics.confusion_counts(s, ["_g"])).select(
-                    F.col("f1").alias("test_f1"), F.col("precision").alias("test_precision"),
-                    F.col("recall").alias("test_recall"), F.col("roc_auc").alias("test_hard_auc"),
-                    F.col("accuracy").alias("test_accuracy"), F.col("macro_f1").alias("test_macro_f1"))
-                steps = metrics.f1_per_run_step(s.withColumn("model", F.lit(fam)).withColumn("level", F.lit(None))
-                                                .withColumn("run", F.lit(0)))
-                step_rows = steps.select(F.concat(F.lit("test_f1_step_"), F.col("time_step").cast("string"))
-                                         .alias("metric"), F.col("f1").alias("value"))
-                vals = {**cv_m.first().asDict(), **test_m.first().asDict()}
-                summary = spark.createDataFrame([(k2, None if v is None else float(v)) for k2, v in vals.items()],
-                                                "metric STRING, value DOUBLE")
-                long = summary.unionByName(step_rows)
+                vals = {**cv_m.first().asDict(), **_test_metrics(classifiers.score(model, test))}
+                long = spark.createDataFrame([(k2, None if v is None else float(v)) for k2, v in vals.items()],
+                                             "metric STRING, value DOUBLE")
                 long = long.select(F.lit("comparison").alias("experiment"), F.lit(run_id).alias("run_id"),
                                    F.lit(fam).alias("model"), F.lit(k).alias("folds"),
                                    F.lit(weighted).alias("weighted"), "metric", "value")
@@ -318,8 +346,9 @@ def hyperparameter_search(spark: SparkSession, path: str, budget_seconds: float
                           seed: int = 0) -> DataFrame:
     """Time-budgeted random search over forest settings with stratified k-fold CV.
 
-    No trial starts after the budget is used up; each trial's loss is 1 − mean fold F1. Every trial is returned (and the winner refit and scored on test,
-    as the last row with trial = -1).
+    No trial starts after the budget is used up; each trial's loss is 1 − mean fold F1. Every
+    trial is returned. The winner is refit and evaluated on test: the row with trial = -1,
+    whose loss is 1 − test F1 and whose ``metrics`` hold all test metrics and the F1 per step.
     """
     train, test = _design(spark, path)
     folds = splits.stratified_folds(train.select("id", "time_step", "label"), n_folds)
@@ -339,16 +368,16 @@ def hyperparameter_search(spark: SparkSession, path: str, budget_seconds: float
         f1 = metrics.binary_metrics(metrics.confusion_counts(scored, ["fold"])).agg(F.avg("f1")).first()[0]
         fit_s = time.monotonic() - t0
         loss = 1.0 - (f1 or 0.0)
-        trials.append((trial, "forest", time.monotonic() - start, fit_s, loss, {k: str(v) for k, v in cfg.items()}))
+        trials.append((trial, "forest", time.monotonic() - start, fit_s, loss, {k: str(v) for k, v in cfg.items()}, None))
         if best is None or loss < best[1]:
             best = (cfg, loss)
-    schema = "trial INT, model STRING, elapsed DOUBLE, fit_seconds DOUBLE, loss DOUBLE, config MAP<STRING,STRING>"
+    schema = ("trial INT, model STRING, elapsed DOUBLE, fit_seconds DOUBLE, loss DOUBLE, config MAP<STRING,STRING>, "
+              "metrics MAP<STRING,DOUBLE>")
     log = spark.createDataFrame(trials, schema)
     model = classifiers.fit(train, "rf", seed=seed, **best[0])
-    s = classifiers.score(model, test).withColumn("_g", F.lit(0))
-    test_f1 = metrics.binary_metrics(metrics.confusion_counts(s, ["_g"])).first()["f1"]
-    final = spark.createDataFrame([(-1, "forest", time.monotonic() - start, None, 1.0 - test_f1,
-                                    {k: str(v) for k, v in best[0].items()})], schema)
+    found = _test_metrics(classifiers.score(model, test))
+    final = spark.createDataFrame([(-1, "forest", time.monotonic() - start, None, 1.0 - found["test_f1"],
+                                    {k: str(v) for k, v in best[0].items()}, found)], schema)
     return log.unionByName(final)
 
 
@@ -402,14 +431,18 @@ def score_transactions(spark: SparkSession, path: str, first: int = 35, last: in
                        log: str | None = None, model_folder: str | None = None) -> DataFrame:
     """Apply a saved classifier to every transaction of steps first..last and append the
     scores to a score log (model, level, run, txId, score, scored_at). Returns the rows
-    appended by this call."""
-    t = common.tables(spark, path)
-    txs = common.transactions(t)
-    train, _ = _design(spark, path)
-    folder = model_folder or sinks.shared_folder(spark, f"txrisk/models/scorer-{uuid.uuid4().hex}")
+    appended by this call.
+
+    Without ``model_folder``, the first call on a folder of tables fits and saves a forest,
+    and later calls apply that one.
+    """
+    txs = common.transactions(common.tables(spark, path))
     if model_folder is None:
-        classifiers.fit(train, "rf", n_trees=presets.FOREST_WALK_FORWARD_TREES).write().save(folder)
-    model = PipelineModel.load(folder)
+        source = hashlib.sha1(path.encode()).hexdigest()[:12]
+        model_folder = sinks.shared_folder(spark, f"txrisk/models/scorer-{source}")
+        sinks.save_model_once(spark, model_folder, lambda: classifiers.fit(
+            _design(spark, path)[0], "rf", n_trees=presets.FOREST_WALK_FORWARD_TREES))
+    model = PipelineModel.load(model_folder)
     rows = txs.filter(F.col("time_step").between(first, last))
     s = classifiers.score(model, rows, keep=("id",))
     batch = uuid.uuid4().hex

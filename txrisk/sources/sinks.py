@@ -9,6 +9,7 @@ The run store is an idempotent append-only table.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +84,16 @@ def read_importance_csv(spark: SparkSession, folder: str, schema: str) -> DataFr
     return spark.read.schema(schema).option("header", True).csv(latest_version(spark, folder))
 
 
+def save_model_once(spark: SparkSession, folder: str, fit) -> None:
+    """Save the model that ``fit()`` returns, unless ``folder`` has one. It is written beside
+    the folder and then renamed, so a half-written model is never found."""
+    fs, target = _hadoop_fs(spark, folder)
+    if not fs.exists(target):
+        _, part = _hadoop_fs(spark, f"{folder}-{uuid.uuid4().hex}")
+        fit().write().save(part.toString())
+        fs.rename(part, target)
+
+
 def write_reports_json(reports: DataFrame, folder: str, key_cols=("model", "level", "run")) -> str:
     """One JSON document file per run key, as a new version of ``folder``."""
     keyed = reports.withColumn(
