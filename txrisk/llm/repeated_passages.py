@@ -138,8 +138,8 @@ def _in_order(table: pa.Table) -> tuple[list[int], list[bytes]]:
 
 
 def _first_places(table: pa.Table, bitmap: np.ndarray) -> pa.Table:
-    """Each distinct window of a shard that passes the bitmap: its first place, the id there,
-    and the largest id that has it, where that is another one."""
+    """Each distinct window of a shard that passes the bitmap, with the id that has it first.
+    One number says where: the shard, the place there, and whether a larger id has it too."""
     ids, texts = _in_order(table)
     found = Windows(texts)
     bit = found.anchor >> np.uint64(ANCHOR_BITS - BITMAP_BITS)
@@ -149,9 +149,8 @@ def _first_places(table: pa.Table, bitmap: np.ndarray) -> pa.Table:
     window, doc, place = window[order], doc[order], place[order]
     first = np.flatnonzero(np.diff(window, prepend=window[:1] + np.uint64(1)) != 0)
     last = np.append(first[1:], len(window))[:len(first)] - 1
-    shard = np.full(len(first), table.column("shard")[0].as_py(), dtype=np.int32)
-    return pa.table({"window": window[first].view(np.int64), "shard": shard, "place": place[first].astype(np.int32),
-                     "low": doc[first], "high": pa.array(doc[last], mask=doc[last] == doc[first])})
+    where = (table.column("shard")[0].as_py() << 32) + (place[first] << 1) + (doc[last] != doc[first])
+    return pa.table({"window": window[first].view(np.int64), "at": where, "low": doc[first]})
 
 
 class Passages:
@@ -250,10 +249,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sharded = texts.withColumn("shard", shard)
     places = sharded.groupBy("shard").applyInArrow(
         lambda table: _first_places(table, bitmap.value),
-        "window long, shard int, place int, low long, high long")
+        "window long, at long, low long")
     first = F.min("low").over(Window.partitionBy("window"))
-    passages = (places.withColumn("first", first).where("first < coalesce(high, low)")
-                .select("shard", "place", "first"))
+    passages = (places.withColumn("first", first).where("first < low or at & 1 = 1")
+                .select(F.shiftright("at", 32).cast("int").alias("shard"),
+                        F.shiftright(F.col("at").bitwiseAND(0xFFFFFFFF), 1).cast("int").alias("place"), "first"))
     kept = sharded.groupBy("shard").cogroup(passages.groupBy("shard")).applyInArrow(
         _kept_words, "id long, n_words long, n_removed long, kept binary")
     return kept.select(F.nullif("id", F.lit(LAST)).alias(id_col), "n_words", "n_removed",
