@@ -1,4 +1,4 @@
-"""Preparation, exploration, tree, search and stream jobs agree with their DuckDB statements.
+"""Preparation, exploration, monitoring, tree, search and stream jobs agree with their DuckDB statements.
 
 Every job in these modules that keeps a ``<NAME>_SQL`` constant is run on the dirty
 tables (nulls, repeated rows, conflicting labels) and compared row for row.
@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_path, duck_for
 from txrisk.operators import explore
-from txrisk.plans import exploration, preparation, search, streams, trees
+from txrisk.plans import exploration, monitoring, preparation, search, streams, trees
 from txrisk.plans.sql_views import CLASS_CODE_SQL
 from txrisk.sources import sinks
 
-MODULES = [preparation, exploration, trees, search, streams]
+MODULES = [preparation, exploration, monitoring, trees, search, streams]
 
 
 def _jobs():

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txrisk.operators.materialize import materialize
+
 
 def null_safe_on(left_cols: Sequence[str], right_prefix: str) -> Column:
     cond = F.lit(True)
@@ -119,3 +121,20 @@ def positions(
     out = counted.join(F.broadcast(step_off), null_safe_on(parts + [step_col], o))
     extra = [F.col("_total").alias(total_name)] if total_name else []
     return out.select(*df.columns, (F.col("cum__one") - 1 + F.col("_step_off")).alias(name), *extra)
+
+
+def in_ranges(df: DataFrame, order: Sequence[Column], key: str = "_range") -> DataFrame:
+    """``df`` dealt into ranges of ``order``, with a BIGINT column ``key`` that never decreases
+    along it, as ``running_totals`` needs. For orders that no single number expresses.
+
+    The result is stored once, because Spark samples the data to choose the ranges.
+    """
+    number = F.shiftleft(F.spark_partition_id().cast("long"), 20)
+    return materialize(df.repartitionByRange(*order).withColumn(key, number))
+
+
+def ranks(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add the 1-based place of each row of its partition in ``order``, which has no ties."""
+    ranged = in_ranges(df.withColumn("_one", F.lit(1).cast("long")), [*map(F.col, partition_cols), *order])
+    counted = running_totals(ranged, partition_cols, order, F.col("_range"), ["_one"])
+    return counted.select(*df.columns, F.col("cum__one").alias(name))

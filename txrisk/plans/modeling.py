@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import itertools
+import math
 import random
 import time
 import uuid
@@ -269,6 +270,99 @@ def walk_forward_evaluation(spark: SparkSession, path: str, family: str = "rf",
     return folds_df.unionByName(mean).unionByName(at_mean).unionByName(tuned)
 
 
+def explain_walk_forward(spark: SparkSession, path: str, preset: str = "walk_forward", patience: int = 50,
+                         home: str | None = None) -> DataFrame:
+    """Boost with early stopping on each walk-forward fold and return the nodes of all fitted trees.
+
+    A fold keeps the trees up to its best validation round, searched until ``patience`` rounds
+    bring no gain. Each run adds a version to the tables under ``home``: ``nodes``;
+    ``validation``, with every fold's F1 and micro-F1 at its best-F1 threshold and their
+    averages (null fold); and ``importances``, with every feature's split count per fold and
+    its average, zeros included. By default ``home`` lies under the shared folder.
+    """
+    train, _ = _design(spark, path)
+    tagged = _fold_rows(train, weighted=True)
+    part = lambda k, name: tagged.filter((F.col("fold") == k) & (F.col("split") == name))
+    models = in_parallel(lambda k: classifiers.fit(part(k, "train"), "lgbm", weighted=True, preset=preset), range(5))
+    name, nodes, held = f"boost-{preset}", [], []
+    for k, model in enumerate(models):
+        values = boosting.leaf_values(model)
+        rounds = boosting.early_stop_round(boosting.history(model, values, part(k, "validation")), patience)
+        nodes.append(boosting.node_dump(model, FEATURES, name, k).where(F.col("tree") < rounds))
+        held.append(boosting.scores_at_round(model, values, part(k, "validation"), rounds, ["fold", "label"]))
+    home = home or sinks.shared_folder(spark, f"txrisk/walk_forward/{hashlib.sha1(path.encode()).hexdigest()[:12]}")
+    nodes = spark.read.parquet(sinks.write_version(functools.reduce(DataFrame.unionByName, nodes), f"{home}/nodes"))
+
+    scored = materialize(functools.reduce(DataFrame.unionByName, held))
+    best = _tuned_f1(scored, ["fold"]).select("fold", "threshold")
+    at_best = scored.join(F.broadcast(best), "fold").withColumn("prediction", (F.col("score") >= F.col("threshold")).cast("int"))
+    folds = materialize(metrics.binary_metrics(metrics.confusion_counts(at_best, ["fold", "threshold"])).select(
+        "fold", "threshold", "f1", F.col("accuracy").alias("micro_f1")))
+    mean = folds.agg(*[F.avg(c).alias(c) for c in folds.columns[1:]]).withColumn("fold", F.lit(None).cast("int"))
+    sinks.write_version(folds.unionByName(mean), f"{home}/validation")
+
+    every = spark.createDataFrame([(name, c) for c in FEATURES], "model_id STRING, feature STRING")
+    used = importance.fold_table(importance.feature_importance(nodes))
+    sinks.write_version(every.join(used, ["model_id", "feature"], "left").na.fill(0), f"{home}/importances")
+    return nodes
+
+
+def rolling_retrain(spark: SparkSession, path: str, family: str = "rf", seed: int = 123, **settings) -> DataFrame:
+    """Retrain before every test step on all earlier labelled rows and score that step, next to
+    a model frozen after the training period. Steps without rows have null metrics.
+
+    The frozen model is the one that scores the first test step. ``settings`` go to the classifier.
+    """
+    if family == "rf":
+        settings = dict(n_trees=presets.FOREST_WALK_FORWARD_TREES) | settings
+    rows = materialize(common.model_matrix_rows(common.tables(spark, path)).where("time_step >= 0"))
+    steps = range(prepare.TRAIN_LAST_STEP + 1, prepare.TEST_LAST_STEP + 1)
+    sizes = {r["time_step"]: (r["n"], r["illicit"]) for r in rows.groupBy("time_step").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("illicit")).collect()}
+    base = spark.createDataFrame([(s, sum(n for step, (n, _) in sizes.items() if step < s), *sizes.get(s, (0, 0)))
+                                  for s in steps], "time_step INT, n_train BIGINT, n BIGINT, n_illicit BIGINT")
+    fitted = [s for s in steps if s == steps[0] or s in sizes]
+    models = in_parallel(lambda s: classifiers.fit(rows.where(F.col("time_step") < s), family, seed=seed, **settings), fitted)
+
+    def measured(scored: DataFrame) -> DataFrame:
+        hard = scored.withColumn("prediction", (F.col("score") >= 0.5).cast("int"))
+        return metrics.binary_metrics(metrics.confusion_counts(hard, ["time_step"]))
+
+    fresh = measured(functools.reduce(DataFrame.unionByName, [
+        classifiers.score(m, rows.where(F.col("time_step") == s)) for s, m in zip(fitted, models)]))
+    frozen = measured(classifiers.score(models[0], prepare.test_rows(rows)))
+    return (base.join(fresh.select("time_step", "precision", "recall", "f1"), "time_step", "left")
+            .join(frozen.select("time_step", F.col("f1").alias("frozen_f1")), "time_step", "left"))
+
+
+def evaluate_search_winner(spark: SparkSession, path: str, seed: int = 123) -> DataFrame:
+    """Refit the best forest of the search log and report its test metrics, per step and for
+    the whole period (null step). Without a successful forest trial the result is empty.
+
+    A limit on leaves becomes the depth of a full tree with as many.
+    """
+    t = common.tables(spark, path)
+    best = t.trials().where("model = 'forest' AND loss IS NOT NULL").orderBy("loss", "search_id", "trial").first()
+    config = best["config"] if best else {}
+    steps = [*range(prepare.TRAIN_LAST_STEP + 1, prepare.TEST_LAST_STEP + 1), None] if best else []
+    report = spark.createDataFrame([(s, best["search_id"], best["trial"]) for s in steps],
+                                   "time_step INT, search_id STRING, trial INT")
+    train, test = _design(spark, path)
+    if best:
+        depth = min(presets.FOREST["depth"], math.ceil(math.log2(int(config["max_leaves"]))))
+        model = classifiers.fit(train, "rf", seed=seed, n_trees=int(config["n_estimators"]), maxDepth=depth,
+                                impurity=config["criterion"], featureSubsetStrategy=str(float(config["max_features"])))
+        scored = classifiers.score(model, test)
+    else:
+        scored = test.select("time_step", "label", F.lit(0).alias("prediction"))
+    each = scored.withColumn("step", F.explode(F.array("time_step", F.lit(None))))
+    counts = metrics.confusion_counts(each, ["step"])
+    filled = report.join(counts, F.col("time_step").eqNullSafe(F.col("step")), "left").na.fill(0, ["n", "tp", "fp", "fn", "tn"])
+    return metrics.binary_metrics(filled, null_when_empty=True).select(
+        "time_step", "search_id", "trial", "n", (F.col("tp") + F.col("fn")).alias("n_illicit"), "accuracy", "precision",
+        "recall", "f1", F.col("accuracy").alias("micro_f1"), "macro_f1", "roc_auc")
+
+
 def holdout_evaluation(spark: SparkSession, path: str, preset: str = "holdout") -> DataFrame:
     """Boost on the first 80% of training rows, tune the threshold on the validation rows
     and on the test rows, and report test F1 at each."""
