@@ -89,8 +89,8 @@ def test_links_connect_the_same_groups_when_buckets_are_tiled(spark):
         assert groups(near_dedup.links(table, 4, tile=tile).collect()) == groups(every)
 
 
-def test_repeated_passages_match_a_set_of_all_windows(docs):
-    rows = _texts()
+def _without_repeated_windows(rows):
+    """By id: the number of words, how many of them go, and the rest, from a set of all windows."""
     seen, expected = set(), {}
     for n, t in sorted(rows):
         words = (t or "").encode().split()
@@ -98,8 +98,28 @@ def test_repeated_passages_match_a_set_of_all_windows(docs):
         gone = {k + j for k, w in enumerate(windows) if w in seen for j in range(13)}
         seen.update(windows)
         expected[n] = (len(words), len(gone), b" ".join(w for k, w in enumerate(words) if k not in gone).decode())
-    got = repeated_passages.without_repeats(docs(rows)).collect()
-    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in got} == expected
+    return expected
+
+
+def _found(table):
+    return {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"])
+            for r in repeated_passages.without_repeats(table).collect()}
+
+
+def test_repeated_passages_match_a_set_of_all_windows(docs):
+    rows = _texts()
+    assert _found(docs(rows)) == _without_repeated_windows(rows)
+
+
+def test_short_copies_next_to_each_other_are_removed(docs):
+    draw, texts = random.Random(3), []
+    for length in range(13, 22):
+        text = " ".join(f"{length}-{w}" for w in draw.choices(WORDS, k=length))
+        texts += [text, text, f"{text} {' '.join(draw.choices(WORDS, k=5))}"]
+    rows = list(enumerate(texts))
+    expected = _without_repeated_windows(rows)
+    assert all(expected[n][1] >= 13 for n in expected if n % 3)
+    assert _found(docs(rows).coalesce(1)) == expected
 
 
 def test_empty_tables_give_empty_results(docs):

@@ -110,7 +110,9 @@ def shared_anchors(texts: DataFrame) -> np.ndarray:
         for texts, ids in (piece for batch in batches for piece in
                            _pieces(batch.column("text").to_pylist(), batch.column("id").to_numpy())):
             found = Windows(texts)
-            changed = np.flatnonzero(np.diff(found.anchor, prepend=found.anchor[:1] + np.uint64(1)) != 0)
+            # Neighbouring windows of a text often pick the same anchor; it counts once for each text.
+            changed = np.flatnonzero((np.diff(found.anchor, prepend=found.anchor[:1]) != 0)
+                                     | (np.diff(found.text, prepend=-1) != 0))
             anchor, doc = found.anchor[changed], ids[found.text[changed]]
             order = np.lexsort((doc, anchor))
             anchor, doc = anchor[order], doc[order]
