@@ -122,6 +122,12 @@ def test_short_copies_next_to_each_other_are_removed(docs):
     assert _found(docs(rows).coalesce(1)) == expected
 
 
+def test_texts_may_have_more_distinct_words_than_there_are_characters(docs):
+    long = " ".join(map(str, range(1_200_000)))
+    got = _found(docs([(1, long), (2, f"{long} end")]))
+    assert got[1] == (1_200_000, 0, long) and got[2] == (1_200_001, 1_200_000, "end")
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs([])
     for job in (exact_dedup.exact_duplicates, near_dedup.near_duplicates, repeated_passages.without_repeats):

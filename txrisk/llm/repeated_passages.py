@@ -36,7 +36,9 @@ ANCHOR_BITS = 40  # enough to fill the bitmap, and fewer bytes to shuffle
 BITMAP_BITS = 27
 SHARD_BYTES = 2 << 20
 PIECE_BYTES = 1 << 20
-KEY = (WINDOW + 1) // 2
+LETTERS = 2  # for each word
+LOW_LETTERS = 1024
+KEY = (WINDOW + 1) // 2 * LETTERS
 LAST = (1 << 63) - 1
 MIX = 0x9E3779B97F4A7C15
 
@@ -155,10 +157,19 @@ def _first_places(table: pa.Table, bitmap: np.ndarray) -> pa.Table:
     return pa.table({"window": window[first].view(np.int64), "at": where, "low": doc[first]})
 
 
+def _letters(number: int) -> str:
+    """The spelling of a shard's n-th distinct word. Two letters are enough for more words than
+    a text can hold, and they keep the automaton's nodes small. First letters are never second
+    ones, so a match starts where a word starts."""
+    high, low = divmod(number, LOW_LETTERS)
+    return chr(LOW_LETTERS + high) + chr(low)
+
+
 class Passages:
-    """Recurring passages of a shard, found in a text by an automaton.
+    """Recurring passages of a shard, found in a text by an automaton. Both are spelt with
+    ``LETTERS`` letters a word.
 
-    Its keys are the passages cut every ``KEY`` words, so that each window of a passage holds
+    Its keys are the passages cut every ``KEY`` letters, so that each window of a passage holds
     a whole key. Where a key is found, the text is compared with the passage around it.
     """
 
@@ -175,8 +186,8 @@ class Passages:
             self.automaton.make_automaton()
 
     def find(self, text: str, before: int) -> list[tuple[int, int]]:
-        """Stretches of a window or more that lie in a passage first found under an id
-        smaller than ``before``."""
+        """Stretches of a window or more, in words, that lie in a passage first found under an
+        id smaller than ``before``."""
         found, reached = [], {}
         for last, uses in self.automaton.iter(text) if len(self.automaton) else ():
             for n, at in uses:
@@ -189,8 +200,10 @@ class Passages:
                     start -= 1
                 end += _alike(spelling[end:], text[last + 1:last + 1 + len(spelling) - end])
                 reached[n, shift] = end + shift
-                if end - start >= WINDOW:
-                    found.append((start + shift, end + shift))
+                # Words that have only one letter in common are not alike.
+                first_word, end_word = -(-(start + shift) // LETTERS), (end + shift) // LETTERS
+                if end_word - first_word >= WINDOW:
+                    found.append((first_word, end_word))
         return found
 
 
@@ -211,9 +224,8 @@ def _kept_words(table: pa.Table, places: pa.Table) -> pa.Table:
     ids, texts = _in_order(table)
     letters: dict[bytes, str] = {}
     words = [t.split() for t in texts]
-    # One letter for each distinct word, so that the automaton takes a word at a time.
     for word in set(chain.from_iterable(words)):
-        letters[word] = chr(len(letters) + 1)
+        letters[word] = _letters(len(letters))
     spelt = ["".join(map(letters.__getitem__, text)) for text in words]
     whole = "".join(spelt)
 
@@ -223,7 +235,7 @@ def _kept_words(table: pa.Table, places: pa.Table) -> pa.Table:
     # Neighbouring windows that are first found in the same document make one passage.
     starts = np.flatnonzero(np.append(True, (np.diff(place) != 1) | (np.diff(first) != 0)))[:len(place)]
     ends = np.append(starts[1:], len(place))[:len(starts)] - 1
-    passages = Passages([(whole[a:b + WINDOW], f) for a, b, f in zip(
+    passages = Passages([(whole[a * LETTERS:(b + WINDOW) * LETTERS], f) for a, b, f in zip(
         place[starts].tolist(), place[ends].tolist(), first[starts].tolist())])
 
     removed, kept = [], []
@@ -233,9 +245,9 @@ def _kept_words(table: pa.Table, places: pa.Table) -> pa.Table:
             for start, end in found:
                 stays[start:end] = False
             text = list(compress(text, stays.tolist()))
-        removed.append(len(spelling) - len(text))
+        removed.append(len(spelling) // LETTERS - len(text))
         kept.append(b" ".join(text))
-    return pa.table({"id": pa.array(ids, pa.int64()), "n_words": pa.array(map(len, spelt), pa.int64()),
+    return pa.table({"id": pa.array(ids, pa.int64()), "n_words": pa.array(map(len, words), pa.int64()),
                      "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
 
