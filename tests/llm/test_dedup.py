@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from txrisk.llm import exact_dedup, near_dedup, repeated_passages
 
 WORDS = [f"w{n}" for n in range(400)]
@@ -128,6 +130,21 @@ def test_texts_may_have_more_distinct_words_than_there_are_characters(docs):
     assert got[1] == (1_200_000, 0, long) and got[2] == (1_200_001, 1_200_000, "end")
 
 
+def test_rows_that_share_an_id_are_dealt_over_shards(spark):
+    rows = [(7, f"text {n}".encode()) for n in range(300)] + [(7, b"same")] * 300
+    table = spark.createDataFrame(rows, "id long, text binary")
+    shards = repeated_passages.in_shards(table, 10).groupBy("shard").agg(F.count("*").alias("rows"), F.sum("copies").alias("all"))
+    got = shards.collect()
+    assert len(got) == 10 and max(r["rows"] for r in got) < 60 and sum(r["all"] for r in got) == 600
+
+
+def test_equal_rows_all_come_back_and_do_not_remove_each_other(docs):
+    text = " ".join(WORDS[:20])
+    got = repeated_passages.without_repeats(docs([(None, text)] * 3 + [(7, text)] * 2 + [(None, None)] * 2)).collect()
+    assert sorted(((r["doc_id"], r["n_words"], r["n_removed"]) for r in got), key=str) == [
+        (7, 20, 0)] * 2 + [(None, 0, 0)] * 2 + [(None, 20, 20)] * 3
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs([])
     for job in (exact_dedup.exact_duplicates, near_dedup.near_duplicates, repeated_passages.without_repeats):

@@ -7,7 +7,8 @@ starts in a document with a smaller id. The steps:
    Equal windows pick equal anchors, so only anchors found in several documents can lie in
    repeated windows. These anchors are marked in a bitmap of fixed size, which is broadcast.
    When it fills up at some size of corpus, it lets more windows through and loses none.
-2. Documents are dealt into shards of a few megabytes of text. Each shard reports the windows
+2. Documents are dealt into shards of a few megabytes of text, by id and text, so rows that
+   share an id spread too. Equal rows become one with a count. Each shard reports the windows
    that pass the bitmap, once each. Grouping them by hash confirms which passages recur and
    where each is found first, so a passage in a third of all documents arrives as one row
    per shard.
@@ -135,16 +136,25 @@ def shared_anchors(texts: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _in_order(table: pa.Table) -> tuple[list[int], list[bytes]]:
-    """Ids and texts of a shard, in the same order however the rows arrive."""
-    rows = sorted(zip(table.column("id").to_pylist(), (t or b"" for t in table.column("text").to_pylist())))
-    return [i for i, _ in rows], [t for _, t in rows]
+def in_shards(texts: DataFrame, count: int) -> DataFrame:
+    """``(shard, id, text, copies)`` with one row for all equal rows of ``(id, text)``. They are
+    counted where the shard is put together, which moves each text once."""
+    shard = F.pmod(F.xxhash64("id", "text"), F.lit(count)).cast("int")
+    return (texts.withColumn("shard", shard).repartition("shard")
+            .groupBy("shard", "id", "text").agg(F.count(F.lit(1)).alias("copies")))
+
+
+def _in_order(table: pa.Table) -> tuple[list[int], list[bytes], list[int]]:
+    """Ids, texts and copies of a shard, in the same order however the rows arrive."""
+    rows = sorted(zip(table.column("id").to_pylist(), (t or b"" for t in table.column("text").to_pylist()),
+                      table.column("copies").to_pylist()))
+    return [i for i, _, _ in rows], [t for _, t, _ in rows], [n for _, _, n in rows]
 
 
 def _first_places(table: pa.Table, bitmap: np.ndarray) -> pa.Table:
     """Each distinct window of a shard that passes the bitmap, with the id that has it first.
     One number says where: the shard, the place there, and whether a larger id has it too."""
-    ids, texts = _in_order(table)
+    ids, texts, _ = _in_order(table)
     found = Windows(texts)
     bit = found.anchor >> np.uint64(ANCHOR_BITS - BITMAP_BITS)
     chosen = np.flatnonzero(bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1))
@@ -221,7 +231,7 @@ def _alike(a: str, b: str) -> int:
 
 def _kept_words(table: pa.Table, places: pa.Table) -> pa.Table:
     """The documents of a shard without the passages that an earlier document has."""
-    ids, texts = _in_order(table)
+    ids, texts, copies = _in_order(table)
     letters: dict[bytes, str] = {}
     words = [t.split() for t in texts]
     for word in set(chain.from_iterable(words)):
@@ -248,7 +258,8 @@ def _kept_words(table: pa.Table, places: pa.Table) -> pa.Table:
         removed.append(len(spelling) // LETTERS - len(text))
         kept.append(b" ".join(text))
     return pa.table({"id": pa.array(ids, pa.int64()), "n_words": pa.array(map(len, words), pa.int64()),
-                     "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.binary())})
+                     "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.binary()),
+                     "copies": pa.array(copies, pa.int64())})
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -259,8 +270,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         F.col(text_col).cast("binary").alias("text"))
     bitmap = spark.sparkContext.broadcast(shared_anchors(texts))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shard = F.pmod(F.xxhash64("id"), F.lit(size // SHARD_BYTES + 1)).cast("int")
-    sharded = texts.withColumn("shard", shard)
+    sharded = in_shards(texts, size // SHARD_BYTES + 1)
     places = sharded.groupBy("shard").applyInArrow(
         lambda table: _first_places(table, bitmap.value),
         "window long, at long, low long")
@@ -269,6 +279,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .select(F.shiftright("at", 32).cast("int").alias("shard"),
                         F.shiftright(F.col("at").bitwiseAND(0xFFFFFFFF), 1).cast("int").alias("place"), "first"))
     kept = sharded.groupBy("shard").cogroup(passages.groupBy("shard")).applyInArrow(
-        _kept_words, "id long, n_words long, n_removed long, kept binary")
-    return kept.select(F.nullif("id", F.lit(LAST)).alias(id_col), "n_words", "n_removed",
+        _kept_words, "id long, n_words long, n_removed long, kept binary, copies long")
+    every = kept.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return every.select(F.nullif("id", F.lit(LAST)).alias(id_col), "n_words", "n_removed",
                        F.col("kept").cast("string").alias("kept"))
