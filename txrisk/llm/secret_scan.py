@@ -5,7 +5,8 @@ hexadecimal strings. A battery of randomness tests adds strings that no pattern
 run of encoding characters that mixes letters and digits is a candidate. Its encoding is
 inferred from its characters, and its symbols are tested against uniform draws from that
 alphabet: chi-squared counts, runs above and below the middle, and correlation of
-neighbours. Keys look like uniform draws; identifiers, paths and words don't.
+neighbours. Keys look like uniform draws; identifiers, paths and words don't. A candidate that
+a pattern covers in part is tested whole, and so is what the pattern leaves of it.
 
 Candidates are dismissed as ordinary text under a false-discovery limit (Benjamini and
 Hochberg): at most a share ``rate`` of what is dismissed should be truly random. Short
@@ -19,6 +20,8 @@ rows get equal spans; an empty table gives an empty result and dismisses nothing
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,9 +103,38 @@ def _randomness(value: Column, alphabet: str) -> Column:
     return F.least(F.lit(1.0), 3 * F.least(uniform, in_runs, serial))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _inside(inner: Column, outer: Column) -> Column:
+    return (outer["start"] <= inner["start"]) & (inner["end"] <= outer["end"])
+
+
+def _left_over(s: Column, base: Column) -> Column:
+    """The candidates in what the spans of ``base`` leave of a span that they cover in part."""
+    def blanked(value: Column, b: Column) -> Column:
+        start, end = F.greatest(b["start"], s["start"]) - s["start"], F.least(b["end"], s["end"]) - s["start"]
+        return F.concat(F.substring(value, F.lit(1), start), F.repeat(F.lit(" "), end - start),
+                        F.substring(value, end + 1, F.length(value)))
+
+    covering = F.filter(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    rest = _once(F.aggregate(covering, s["value"], blanked),
+                 lambda value: _matches(value, CANDIDATE, len(PATTERNS), 0, 20))
+    moved = F.transform(rest, lambda r: F.struct(
+        (r["start"] + s["start"]).alias("start"), (r["end"] + s["start"]).alias("end"), r["kind"].alias("kind"),
+        r["value"].alias("value")))
+    partly = (F.size(covering) > 0) & ~F.exists(covering, lambda b: _inside(s, b))
+    return F.when(partly, moved).otherwise(F.array().cast(SPAN))
+
+
 def candidates(text: Column) -> Column:
     """Strings that could be keys: ``start, end, p, length_class``."""
-    spans = _matches(F.coalesce(text, F.lit("")), CANDIDATE, len(PATTERNS), 0, 20)
+    whole = _matches(F.coalesce(text, F.lit("")), CANDIDATE, len(PATTERNS), 0, 20)
+    both = F.struct(whole.alias("whole"), pattern_spans(text).alias("base"))
+    spans = _once(both, lambda x: F.concat(x["whole"], F.flatten(F.transform(
+        x["whole"], lambda s: _left_over(s, x["base"])))))
     mixed = F.filter(spans, lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"))
 
     def tested(s: Column) -> Column:
@@ -134,18 +166,22 @@ def dismissal_limits(docs: DataFrame, text_col: str = "text", rate: float = 0.05
 
 def secret_spans(text: Column, limits: dict[int, float]) -> Column:
     """All spans as ``start, end, kind``, in that order; kind names are in ``kind_name``.
-    Random strings inside a pattern's span are not repeated."""
-    base = pattern_spans(text)
+    Random strings inside a pattern's span or a longer random string are not repeated."""
     table = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]) if limits else None
+    bare = lambda s, kind: F.struct(s["start"].alias("start"), s["end"].alias("end"), kind.alias("kind"))
 
-    def stays(c: Column) -> Column:
-        ordinary = F.lit(False) if table is None else F.coalesce(c["p"] <= table[c["length_class"]], F.lit(False))
-        return ~ordinary & ~F.exists(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
+    def ordinary(c: Column) -> Column:
+        return F.lit(False) if table is None else F.coalesce(c["p"] <= table[c["length_class"]], F.lit(False))
 
-    bare = lambda s, kind: F.struct(s["start"].alias("start"), s["end"].alias("end"), kind.alias("kind"))
-    return F.array_sort(F.concat(
-        F.transform(base, lambda s: bare(s, s["kind"])),
-        F.transform(F.filter(candidates(text), stays), lambda s: bare(s, F.lit(len(PATTERNS))))))
+    def joined(x: Column) -> Column:
+        base, random = x["base"], x["random"]
+        longer = lambda c, o: _inside(c, o) & (o["end"] - o["start"] > c["end"] - c["start"])
+        new = F.filter(random, lambda c: ~F.exists(base, lambda b: _inside(c, b)) & ~F.exists(random, lambda o: longer(c, o)))
+        return F.array_sort(F.concat(F.transform(base, lambda s: bare(s, s["kind"])),
+                                     F.transform(new, lambda s: bare(s, F.lit(len(PATTERNS))))))
+
+    random = F.filter(candidates(text), lambda c: ~ordinary(c))
+    return _once(F.struct(pattern_spans(text).alias("base"), random.alias("random")), joined)
 
 
 def span_list(spans: Column) -> Column:
