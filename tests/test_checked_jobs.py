@@ -16,7 +16,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_path, duck_for
+from helpers import data_path, duck_for
 from txrisk.operators import curves
 from txrisk.plans import evaluation, modeling
 from txrisk.plans.sql_views import EVALUATED_SQL, with_views

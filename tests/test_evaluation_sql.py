@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_path, duck_for
+from helpers import assert_same_rows, data_path, duck_for
 from txrisk.plans import evaluation
 
 NAMES = [

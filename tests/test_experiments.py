@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import data_path, duck_for
+from helpers import data_path, duck_for
 from txrisk.models import boosting, classifiers
 from txrisk.plans import modeling, search
 from txrisk.plans.sql_views import TRANSACTIONS_SQL, with_views

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_path, duck_for
+from helpers import assert_same_rows, data_path, duck_for
 from txrisk.operators import explore
 from txrisk.plans import exploration, monitoring, preparation, search, streams, trees
 from txrisk.plans.sql_views import CLASS_CODE_SQL

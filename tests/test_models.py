@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from conftest import data_path, duck_for
+from helpers import data_path, duck_for
 from txrisk.plans import modeling
 from txrisk.plans.sql_views import TRANSACTIONS_SQL, with_views
 

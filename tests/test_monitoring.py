@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import data_path, duck_for
+from helpers import data_path, duck_for
 from txrisk.operators import graph, ordering
 from txrisk.plans import modeling, monitoring
 from txrisk.plans.sql_views import TRANSACTIONS_SQL, with_views
