@@ -18,8 +18,9 @@ result. Only the named columns are read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from txrisk.llm.bpe import PIECES, Vocabulary
 
@@ -40,7 +42,7 @@ class Limits:
     """What one sequence may hold."""
 
     tokens: int = 2048
-    segments: int = 512
+    segments: int = 2048
     loss_tokens: int = 2048
 
     def array(self) -> np.ndarray:
@@ -66,10 +68,10 @@ class Example:
 
 
 class Packer:
-    """Places examples; ``waiting`` bounds how many it holds."""
+    """Places examples. It holds up to ``waiting``, or more if those don't fill a sequence."""
 
     def __init__(self, limits: Limits, cut: bool, waiting: int = 512):
-        self.limits, self.cut, self.waiting = limits.array(), cut, waiting
+        self.limits, self.cut = limits.array(), cut
         self.pool: list[Example | None] = [None] * waiting
         self.needs = np.zeros((waiting, 3), dtype=np.int64)  # zeros: a free place
         self.count = 0
@@ -84,10 +86,18 @@ class Packer:
                     return
         elif (np.array(example.needs()) > self.limits).any():
             raise ValueError(f"example {example.id} exceeds the limits of a sequence: {example.needs()}")
-        if self.count == self.waiting:
-            yield self.sequence()
+        if self.count == len(self.pool):
+            if self.needs[:, 0].sum() < self.limits[0]:
+                self._grow()
+            else:
+                yield self.sequence()
         self._put(example)
 
+    def _grow(self) -> None:
+        """Make room for more examples, as those waiting are too short to fill a sequence."""
+        self.pool += [None] * len(self.pool)
+        self.needs = np.concatenate((self.needs, np.zeros_like(self.needs)))
+
     def _put(self, example: Example) -> None:
         place = int(np.argmin(self.needs[:, 1]))
         self.pool[place], self.needs[place] = example, example.needs()
@@ -147,12 +157,32 @@ class Packer:
                     size, out = 1 << (left.bit_length() - 1) if left else 0, []
 
 
-def byte_encoder(content: str) -> tiktoken.Encoding:
-    """A fast encoder for a byte-level tokenizer file whose ids follow the order of merges."""
+def byte_encoder(content: str, special: bool = True) -> Callable[[str], list[int]]:
+    """A fast encoder for a byte-level tokenizer file whose ids follow the order of merges.
+    ``special`` says whether the strings of special tokens in a text become those tokens.
+
+    tiktoken can't split very long runs of white space. The tokenizers library, which gives
+    the same ids, takes over for such texts.
+    """
     v = Vocabulary(content)
-    special = set(v.special.values())
-    return tiktoken.Encoding("corpus", pat_str=PIECES, special_tokens=v.special,
-                             mergeable_ranks={t: i for i, t in v.token.items() if i not in special})
+    own = set(v.special.values())
+    fast = tiktoken.Encoding("corpus", pat_str=PIECES, special_tokens=v.special,
+                             mergeable_ranks={t: i for i, t in v.token.items() if i not in own})
+    allowed = set(v.special) if special else set()
+
+    @cache
+    def thorough() -> Tokenizer:
+        tokenizer = Tokenizer.from_str(content)
+        tokenizer.encode_special_tokens = not special
+        return tokenizer
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special=allowed, disallowed_special=())
+        except ValueError:
+            return thorough().encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits(), cut: bool = True,
@@ -166,11 +196,11 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Li
     with open(tokenizer, encoding="utf-8") as f:
         content = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    def examples(batches: Iterator[pa.RecordBatch], encoder: tiktoken.Encoding) -> Iterator[Example]:
+    def examples(batches: Iterator[pa.RecordBatch], encode: Callable[[str], list[int]]) -> Iterator[Example]:
         for batch in batches:
             for doc, text, prompt in zip(*batch.columns):
-                before = encoder.encode(prompt.as_py() or "", allowed_special="all")
-                ids = encoder.encode(text.as_py() or "", allowed_special="all")
+                before = encode(prompt.as_py() or "")
+                ids = encode(text.as_py() or "")
                 yield Example(doc.as_py(), np.array([*before, *ids, end_id], dtype="<u4"), len(before))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
