@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm import bpe, exact_dedup, near_dedup, packing, quality, repeated_passages, secret_scan
+from txrisk.llm import (bpe, collocations, exact_dedup, near_dedup, packing, quality, repeated_passages, secret_scan,
+                        token_alignment, toxicity)
+from txrisk.operators.materialize import materialize
 
 GOOD = 0.3  # the least quality score of a document worth keeping
 
@@ -27,8 +29,8 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read(spark, folder, "documents"))
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out() -> Column:
@@ -82,3 +84,24 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts and a digest of each document without passages of earlier ones."""
     found = repeated_passages.without_repeats(read(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, learnt from the labels outside a held-out fifth."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    measured = materialize(toxicity.with_measures(docs).drop("text"))
+    labels = read(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score_documents(measured, toxicity.fit(measured, labels.where(~held_out())))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in each document."""
+    return token_alignment.alignment_scores(read(spark, folder, "documents"), tokenizer_file(),
+                                            tokenizer_file("piece_bpe_32k.model"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.collocations(read(spark, folder, "documents")).withColumnRenamed("language", "lang")
