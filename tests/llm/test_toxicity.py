@@ -13,7 +13,7 @@ def measured(text: str | None) -> dict[str, float]:
 
 def test_measures_of_made_up_insults():
     plain = measured("The rain falls, over the hills.")
-    assert not any(plain[m] for m in toxicity.MEASURES[1:8])
+    assert not any(plain[m] for m in toxicity.MEASURES[1:10])
     rude = measured("YOU are an 1d10t and a stuuupid, worthless clown!!")
     assert rude["insults"] == 4 / 9 and rude["disguised_insults"] == 2 / 9
     assert rude["addresses"] == 1 / 9 and rude["repeated_marks"] > 0
@@ -39,3 +39,16 @@ def test_classifier_tells_unseen_texts_apart(docs, spark):
     untaught = toxicity.fit(table, labels.where("label = 1"))
     assert {r["score"] for r in toxicity.score_documents(table, untaught).collect()} == {0.5}
     assert toxicity.score_documents(toxicity.with_measures(docs([])), model).count() == 0
+
+
+def test_stems_of_unknown_insults_are_learnt(docs, spark):
+    # Made-up words stand for the insults of a language that the fixed list doesn't know.
+    draw = random.Random(8)
+    text = lambda extra: " ".join(draw.choices(["le", "rain", "tombe", "partout", "encore"], k=30) + extra)
+    rows = [(n, text([draw.choice(["Zorbleux", "zorblent!"])] * 2 if n % 4 == 0 else [])) for n in range(900)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(600)], "doc_id long, label int")
+    stems = toxicity.learn_stems(docs(rows), labels)
+    assert stems == {"zorbl"} and toxicity.learn_stems(docs(rows), labels.where("label = 0")) == frozenset()
+    table = toxicity.with_measures(docs(rows), stems)
+    score = {r["doc_id"]: r["score"] for r in toxicity.score_documents(table, toxicity.fit(table, labels)).collect()}
+    assert all((score[n] >= 0.5) == (n % 4 == 0) for n in range(600, 900))

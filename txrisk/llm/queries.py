@@ -89,9 +89,9 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity score, learnt from the labels outside a held-out fifth."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    measured = materialize(toxicity.with_measures(docs).drop("text"))
-    labels = read(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    scored = toxicity.score_documents(measured, toxicity.fit(measured, labels.where(~held_out())))
+    labels = read(spark, folder, "labels").where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
+    measured = materialize(toxicity.with_measures(docs, toxicity.learn_stems(docs, labels)).drop("text"))
+    scored = toxicity.score_documents(measured, toxicity.fit(measured, labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
