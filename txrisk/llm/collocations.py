@@ -43,8 +43,8 @@ MARK = b"."  # stands for every separator
 SIGN = -(1 << 63)
 BREAK = (1 << 63) - 1  # between pieces, and in place of units that can't be part of a phrase
 SIDE = 512  # of a tile, in units
-CHUNK = 1 << 20  # words
-MOST_WAITING = 4_000_000  # counted pairs that a task holds
+CHUNK = 1 << 19  # words
+MOST_WAITING = 2_000_000  # counted pairs that a task holds
 
 
 def _words(text: bytes | None) -> list[bytes]:
@@ -120,41 +120,31 @@ def _longer(codes: np.ndarray, units: Units, next_units: Units) -> np.ndarray:
 
 
 def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct pairs, given as rows of two columns, with their counts added up."""
+    """Sorted distinct keys with their counts added up."""
     if not len(keys):
         return keys, counts
-    order = np.lexsort((keys[:, 1], keys[:, 0]))
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]).any(axis=1))))
-    return keys[first], np.add.reduceat(counts, first)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return keys[first], np.add.reduceat(counts[order], first)
 
 
 def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of codes and how often each occurs."""
-    numbered = (left >= 0) & (right >= 0)
-    a, b = left[numbered], right[numbered]
-    side = int(max(a.max(initial=0), b.max(initial=0))) // SIDE + 1
-    tile = a // SIDE * side + b // SIDE
+    """Distinct pairs of numbers, as ``left << 31 | right``, and how often each occurs."""
+    side = int(max(left.max(initial=0), right.max(initial=0))) // SIDE + 1
+    tile = left // SIDE * side + right // SIDE
     tiles, size = np.unique(tile, return_counts=True)
     full = tiles[size >= SIDE * SIDE // 8]
     slot = np.minimum(np.searchsorted(full, tile), max(0, len(full) - 1))
     dense = full[slot] == tile if len(full) else np.zeros(len(tile), bool)
-    keys, counts = [], []
+    keys, counts = np.unique(left[~dense] << 31 | right[~dense], return_counts=True)
     if len(full):
-        cells = np.bincount((slot * SIDE + a % SIDE)[dense] * SIDE + (b % SIDE)[dense])
+        cells = np.bincount((slot[dense] * SIDE + left[dense] % SIDE) * SIDE + right[dense] % SIDE)
         cell = np.flatnonzero(cells)
         at = full[cell // SIDE ** 2]
-        keys.append(np.column_stack((at // side * SIDE + cell // SIDE % SIDE, at % side * SIDE + cell % SIDE)))
-        counts.append(cells[cell])
-    packed, n = np.unique(a[~dense] << 31 | b[~dense], return_counts=True)
-    keys.append(np.column_stack((packed >> 31, packed & (1 << 31) - 1)))
-    counts.append(n)
-    if not numbered.all():
-        rest = np.column_stack((left[~numbered], right[~numbered]))
-        rest, n = _added(rest, np.ones(len(rest), np.int64))
-        keys.append(rest)
-        counts.append(n)
-    return np.concatenate(keys), np.concatenate(counts)
+        row, column = at // side * SIDE + cell // SIDE % SIDE, at % side * SIDE + cell % SIDE
+        keys, counts = np.concatenate((keys, row << 31 | column)), np.concatenate((counts, cells[cell]))
+    return keys, counts
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -173,7 +163,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for language, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 seen.setdefault(language, Counter()).update(_words(text.as_py()))
-            if sum(map(len, seen.values())) > MOST_WAITING // 4:
+            if sum(map(len, seen.values())) > MOST_WAITING // 8:
                 yield from found()
         yield from found()
 
@@ -218,25 +208,28 @@ def _count_phrases(texts: DataFrame, lengths: list[Units]) -> DataFrame:
     known = texts.sparkSession.sparkContext.broadcast(lengths)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.empty((0, 2), np.int64), np.empty(0, np.int64)
+        keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
 
-        def found() -> pa.RecordBatch:
-            left, right = (known.value[-1].keys_of(keys[:, side]) for side in (0, 1))
-            return pa.RecordBatch.from_arrays([pa.array(left), pa.array(right), pa.array(counts)],
-                                              ["left", "right", "n"])
+        def found(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            sides = [pa.array(known.value[-1].keys_of(side)) for side in (left, right)]
+            return pa.RecordBatch.from_arrays([*sides, pa.array(n)], ["left", "right", "n"])
 
         for batch in batches:
             for row in batch.column(0):
                 codes = np.frombuffer(row.as_buffer(), np.int64)
                 for units, next_units in zip(known.value, known.value[1:]):
                     codes = _longer(codes, units, next_units)
-                both = (codes[:-1] != BREAK) & (codes[1:] != BREAK)
-                new, n = count_pairs(codes[:-1][both], codes[1:][both])
+                left, right = codes[:-1], codes[1:]
+                both = (left != BREAK) & (right != BREAK)
+                numbered = both & (left >= 0) & (right >= 0)
+                new, n = count_pairs(left[numbered], right[numbered])
                 keys, counts = _added(np.concatenate((keys, new)), np.concatenate((counts, n)))
+                if (rest := both & ~numbered).any():
+                    yield found(left[rest], right[rest], np.ones(rest.sum(), np.int64))
                 if len(keys) > MOST_WAITING:
-                    yield found()
+                    yield found(keys >> 31, keys & (1 << 31) - 1, counts)
                     keys, counts = keys[:0], counts[:0]
-        yield found()
+        yield found(keys >> 31, keys & (1 << 31) - 1, counts)
 
     return texts.mapInArrow(counted, "left long, right long, n long").groupBy("left", "right").agg(F.sum("n").alias("n"))
 
