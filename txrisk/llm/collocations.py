@@ -43,8 +43,9 @@ MARK = b"."  # stands for every separator
 SIGN = -(1 << 63)
 BREAK = (1 << 63) - 1  # between pieces, and in place of units that can't be part of a phrase
 SIDE = 512  # of a tile, in units
-CHUNK = 1 << 19  # words
-MOST_WAITING = 2_000_000  # counted pairs that a task holds
+ROW = 512  # words that a stored row has at least; small rows keep Spark's batches small
+CHUNK = 1 << 18  # words counted together
+MOST_WAITING = 1_000_000  # counted pairs that a task holds
 
 
 def _words(text: bytes | None) -> list[bytes]:
@@ -163,7 +164,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for language, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 seen.setdefault(language, Counter()).update(_words(text.as_py()))
-            if sum(map(len, seen.values())) > MOST_WAITING // 8:
+            if sum(map(len, seen.values())) > MOST_WAITING // 4:
                 yield from found()
         yield from found()
 
@@ -178,12 +179,32 @@ def _head(frequent: DataFrame, head_units: int) -> tuple[pa.Table, bool]:
     return head, not frequent.where(F.col("n") < least).take(1)
 
 
+def _packed(codes: np.ndarray, complete: bool) -> bytes:
+    """Codes as bytes: 32-bit numbers with -1 for breaks if there are no keys among them."""
+    return (np.where(codes == BREAK, -1, codes).astype(np.int32) if complete else codes).tobytes()
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], complete: bool) -> Iterator[np.ndarray]:
+    """The codes of many rows together."""
+    waiting, size = [], 0
+    for batch in batches:
+        for row in batch.column(0):
+            codes = np.frombuffer(row.as_buffer(), np.int32 if complete else np.int64).astype(np.int64)
+            waiting.append(np.where(codes == -1, BREAK, codes) if complete else codes)
+            size += len(codes)
+            if size >= CHUNK:
+                yield np.concatenate(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield np.concatenate(waiting)
+
+
 def _encoded(docs: DataFrame, numbers: dict[str, dict[bytes, int]], complete: bool) -> DataFrame:
     """``codes``: the words of many texts by number, with breaks between pieces and texts."""
     known = docs.sparkSession.sparkContext.broadcast(numbers)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
+        waiting, size, rows = [], 0, []
         for batch in batches:
             for language, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words, number = _words(text.as_py()), known.value.get(language, {}).get
@@ -194,11 +215,13 @@ def _encoded(docs: DataFrame, numbers: dict[str, dict[bytes, int]], complete: bo
                              for w in words)
                 waiting += [np.fromiter(codes, np.int64, len(words)), np.array([BREAK])]
                 size += len(words) + 1
-                if size >= CHUNK:
-                    yield pa.RecordBatch.from_pydict({"codes": [np.concatenate(waiting).tobytes()]})
+                if size >= ROW:
+                    rows.append(_packed(np.concatenate(waiting), complete))
                     waiting, size = [], 0
+            yield pa.RecordBatch.from_pydict({"codes": pa.array(rows, pa.binary())})
+            rows.clear()
         if waiting:
-            yield pa.RecordBatch.from_pydict({"codes": [np.concatenate(waiting).tobytes()]})
+            yield pa.RecordBatch.from_pydict({"codes": [_packed(np.concatenate(waiting), complete)]})
 
     return docs.mapInArrow(encoded, "codes binary")
 
@@ -214,21 +237,19 @@ def _count_phrases(texts: DataFrame, lengths: list[Units]) -> DataFrame:
             sides = [pa.array(known.value[-1].keys_of(side)) for side in (left, right)]
             return pa.RecordBatch.from_arrays([*sides, pa.array(n)], ["left", "right", "n"])
 
-        for batch in batches:
-            for row in batch.column(0):
-                codes = np.frombuffer(row.as_buffer(), np.int64)
-                for units, next_units in zip(known.value, known.value[1:]):
-                    codes = _longer(codes, units, next_units)
-                left, right = codes[:-1], codes[1:]
-                both = (left != BREAK) & (right != BREAK)
-                numbered = both & (left >= 0) & (right >= 0)
-                new, n = count_pairs(left[numbered], right[numbered])
-                keys, counts = _added(np.concatenate((keys, new)), np.concatenate((counts, n)))
-                if (rest := both & ~numbered).any():
-                    yield found(left[rest], right[rest], np.ones(rest.sum(), np.int64))
-                if len(keys) > MOST_WAITING:
-                    yield found(keys >> 31, keys & (1 << 31) - 1, counts)
-                    keys, counts = keys[:0], counts[:0]
+        for codes in _chunks(batches, known.value[0].complete):
+            for units, next_units in zip(known.value, known.value[1:]):
+                codes = _longer(codes, units, next_units)
+            left, right = codes[:-1], codes[1:]
+            both = (left != BREAK) & (right != BREAK)
+            numbered = both & (left >= 0) & (right >= 0)
+            new, n = count_pairs(left[numbered], right[numbered])
+            keys, counts = _added(np.concatenate((keys, new)), np.concatenate((counts, n)))
+            if (rest := both & ~numbered).any():
+                yield found(left[rest], right[rest], np.ones(rest.sum(), np.int64))
+            if len(keys) > MOST_WAITING:
+                yield found(keys >> 31, keys & (1 << 31) - 1, counts)
+                keys, counts = keys[:0], counts[:0]
         yield found(keys >> 31, keys & (1 << 31) - 1, counts)
 
     return texts.mapInArrow(counted, "left long, right long, n long").groupBy("left", "right").agg(F.sum("n").alias("n"))
