@@ -226,16 +226,17 @@ def _encoded(docs: DataFrame, numbers: dict[str, dict[bytes, int]], complete: bo
     return docs.mapInArrow(encoded, "codes binary")
 
 
-def _count_phrases(texts: DataFrame, lengths: list[Units]) -> DataFrame:
-    """``(left, right, n)``: neighbouring units of the last of ``lengths``, by their keys."""
+def _count_phrases(texts: DataFrame, lengths: list[Units], least_count: int) -> DataFrame:
+    """``(left, right, n)``: neighbouring units of the last of ``lengths``, by their keys, that
+    occur ``least_count`` times or more. Numbers travel packed into one column (``pair``), as
+    most pairs are rare; only the frequent ones are turned into keys."""
     known = texts.sparkSession.sparkContext.broadcast(lengths)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
 
-        def found(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            sides = [pa.array(known.value[-1].keys_of(side)) for side in (left, right)]
-            return pa.RecordBatch.from_arrays([*sides, pa.array(n)], ["left", "right", "n"])
+        def found(pair: np.ndarray, other: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(list(map(pa.array, (pair, other, n))), ["pair", "other", "n"])
 
         for codes in _chunks(batches, known.value[0].complete):
             for units, next_units in zip(known.value, known.value[1:]):
@@ -246,13 +247,22 @@ def _count_phrases(texts: DataFrame, lengths: list[Units]) -> DataFrame:
             new, n = count_pairs(left[numbered], right[numbered])
             keys, counts = _added(np.concatenate((keys, new)), np.concatenate((counts, n)))
             if (rest := both & ~numbered).any():
-                yield found(left[rest], right[rest], np.ones(rest.sum(), np.int64))
+                yield found(*map(known.value[-1].keys_of, (left[rest], right[rest])), np.ones(rest.sum(), np.int64))
             if len(keys) > MOST_WAITING:
-                yield found(keys >> 31, keys & (1 << 31) - 1, counts)
+                yield found(keys, np.zeros_like(keys), counts)
                 keys, counts = keys[:0], counts[:0]
-        yield found(keys >> 31, keys & (1 << 31) - 1, counts)
+        yield found(keys, np.zeros_like(keys), counts)
 
-    return texts.mapInArrow(counted, "left long, right long, n long").groupBy("left", "right").agg(F.sum("n").alias("n"))
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pair, other = (batch.column(side).to_numpy() for side in (0, 1))
+            left, right = (known.value[-1].keys_of(code) for code in (
+                np.where(pair < 0, pair, pair >> 31), np.where(pair < 0, other, pair & (1 << 31) - 1)))
+            yield pa.RecordBatch.from_arrays([pa.array(left), pa.array(right), batch.column(2)], ["left", "right", "n"])
+
+    counts = (texts.mapInArrow(counted, "pair long, other long, n long")
+              .groupBy("pair", "other").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count))
+    return counts.mapInArrow(keyed, "left long, right long, n long")
 
 
 def _phrases(counts: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -317,7 +327,7 @@ def collocations(docs: DataFrame, least_count: int = 100, longest: int = 5, firs
 
     lengths, levels = [Units(head["key"].to_numpy(), complete)], []
     for length in range(2, longest + 1):
-        counts = _count_phrases(texts, lengths).where(F.col("n") >= least_count)
+        counts = _count_phrases(texts, lengths, least_count)
         units = stored(_phrases(counts, units), f"phrases-{length}")
         levels.append(units)
         head, complete = _head(units.select("key", "n"), head_units)
