@@ -43,6 +43,7 @@ ALIGNED = ("row long, id long, n_a long, n_b long, n_groups long, n_links long,
            "pairs binary")
 PIECE_BITS = 24  # of a pair's key; the rest holds the other side's id
 TEXT_BYTES = 1 << 20  # texts aligned together, unless one is longer
+LINK_BYTES = 1 << 23  # links counted or looked up together, unless a text has more
 
 
 def _token_bytes(tokens: dict[int, bytes]) -> pa.Array:
@@ -145,15 +146,17 @@ def align(texts: list[str | None], a: ByteSide, b: PieceSide) -> Alignment:
         link_a << PIECE_BITS | link_b, np.cumsum(n_links))
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of rows whose texts have about ``TEXT_BYTES`` together."""
-    start = size = 0
-    for n, length in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
-        if size and size + length > TEXT_BYTES:
-            yield slice(start, n)
-            start, size = n, 0
-        size += length
-    yield slice(start, len(texts))
+def _parts(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batches in runs of rows whose ``column`` has at most ``most_bytes``, or a single row."""
+    for batch in batches:
+        start = size = 0
+        for n, length in enumerate(pc.fill_null(pc.binary_length(batch[column]), 0).to_pylist()):
+            if size and size + length > most_bytes:
+                yield batch[start:n]
+                start, size = n, 0
+            size += length
+        if start < len(batch):
+            yield batch[start:]
 
 
 def align_texts(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_id",
@@ -166,16 +169,12 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str, id_col: str =
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = ByteSide(files.value[0]), PieceSide(files.value[1])
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for part in _slices(batch.column(1)):
-                ids, texts = batch.column(0)[part], batch.column(1)[part].to_pylist()
-                if not texts:
-                    continue
-                found = align(texts, a, b)
-                pairs = [p.tobytes() for p in np.split(found.pairs, found.ends[:-1])]
-                yield pa.RecordBatch.from_pydict({"row": np.arange(row, row + len(texts)), "id": ids,
-                                                  **found.columns, "pairs": pa.array(pairs, pa.binary())})
-                row += len(texts)
+        for part in _parts(batches, "text", TEXT_BYTES):
+            found = align(part["text"].to_pylist(), a, b)
+            pairs = [p.tobytes() for p in np.split(found.pairs, found.ends[:-1])]
+            yield pa.RecordBatch.from_pydict({"row": np.arange(row, row + len(part)), "id": part["id"],
+                                              **found.columns, "pairs": pa.array(pairs, pa.binary())})
+            row += len(part)
 
     return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
             .mapInArrow(aligned, ALIGNED))
@@ -192,10 +191,8 @@ def pair_counts(aligned: DataFrame, most_waiting: int = 2_000_000) -> DataFrame:
     counts of its batches until it has ``most_waiting`` pairs."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = pa.table({"pair": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-        for batch in batches:
-            if not len(batch):
-                continue
-            new = pa.table({"pair": _links(batch.column(0))[0]}).group_by("pair", use_threads=False).aggregate(
+        for part in _parts(batches, "pairs", LINK_BYTES):
+            new = pa.table({"pair": _links(part["pairs"])[0]}).group_by("pair", use_threads=False).aggregate(
                 [([], "count_all")]).rename_columns(["pair", "n"])
             waiting = pa.concat_tables([waiting, new]).group_by("pair", use_threads=False).aggregate(
                 [("n", "sum")]).rename_columns(["pair", "n"])
@@ -237,22 +234,19 @@ def alignment_scores(docs: DataFrame, byte_file: str, piece_file: str, id_col: s
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, best = (known.value[c].to_numpy() for c in ("n", "best"))
-        for batch in batches:
-            if not len(batch):
-                continue
-            _, rows, place, found = looked_up(batch.column(batch.schema.get_field_index("pairs")))
-            ends = np.searchsorted(rows, np.arange(len(batch)), side="right")
+        for part in _parts(batches, "pairs", LINK_BYTES):
+            _, rows, place, found = looked_up(part["pairs"])
+            ends = np.searchsorted(rows, np.arange(len(part)), side="right")
             total = lambda x: np.diff(np.concatenate(([0], np.cumsum(x, dtype=np.int64)))[ends], prepend=0)
-            sums = [total(n[place] * found), total(best[place] & found)] if len(n) else [np.zeros(len(batch), int)] * 2
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, sums)],
-                                             [*batch.schema.names[:-1], "count_sum", "n_best"])
+            sums = [total(n[place] * found), total(best[place] & found)] if len(n) else [np.zeros(len(part), int)] * 2
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], *map(pa.array, sums)],
+                                             [*part.schema.names[:-1], "count_sum", "n_best"])
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                keys, rows, _, found = looked_up(batch.column(1))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows[~found])), pa.array(keys[~found])], ["row", "pair"])
+        for part in _parts(batches, "pairs", LINK_BYTES):
+            keys, rows, _, found = looked_up(part["pairs"])
+            yield pa.RecordBatch.from_arrays(
+                [part["row"].take(pa.array(rows[~found])), pa.array(keys[~found])], ["row", "pair"])
 
     scores = aligned.mapInArrow(summed, ALIGNED.replace("pairs binary", "count_sum long, n_best long"))
     if least > 1 and (rare := counts.where(F.col("n") < least)).take(1):
