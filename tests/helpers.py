@@ -13,7 +13,7 @@ import duckdb
 import pandas as pd
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
-TABLES = ["tx_features", "tx_classes", "tx_edges", "tx_scores", "search_trials", "tree_nodes"]
+TABLES = ["tx_features", "tx_classes", "tx_edges", "tx_scores", "search_trials", "tree_nodes", "raw_lines"]
 
 
 def data_path(name: str) -> str:

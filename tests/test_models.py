@@ -6,9 +6,13 @@ prepared tables in DuckDB and accuracy on the held-out test steps.
 
 from __future__ import annotations
 
-import numpy as np
+import time
 
+import numpy as np
+import pytest
 from helpers import data_path, duck_for
+
+from txrisk.operators.deadline import DeadlinePassed, cancelled_at
 from txrisk.plans import modeling
 from txrisk.plans.sql_views import TRANSACTIONS_SQL, with_views
 
@@ -61,11 +65,25 @@ def test_boosting_history_has_every_round_for_both_parts(spark):
     assert train[-1] < train[0]
 
 
-def test_search_budget_alone_ends_the_search_after_a_first_trial(spark):
-    got = modeling.hyperparameter_search(spark, data_path("odd"), budget_seconds=0.0, n_folds=3).toPandas()
-    assert list(got["trial"]) == [0, -1]
-    assert got["loss"].between(0.0, 1.0).all()
-    assert got.loc[got["trial"] == -1, "config"].iloc[0] == got.loc[got["trial"] == 0, "config"].iloc[0]
+def test_search_with_its_evaluation_ends_within_the_budget(spark):
+    budget, start = 60.0, time.monotonic()
+    got = modeling.hyperparameter_search(spark, data_path("odd"), budget_seconds=budget, n_folds=2).toPandas()
+    assert time.monotonic() - start < budget + 10
+    log, winner = got[got["trial"] >= 0], got[got["trial"] == -1].iloc[0]
+    assert list(log["trial"]) == list(range(len(log))) and log["loss"].iloc[:-1].between(0.0, 1.0).all()
+    assert winner["elapsed"] <= budget and winner["config"] in list(log["config"]) and winner["metrics"]
+
+
+def test_jobs_are_cancelled_at_the_deadline_in_all_threads(spark):
+    slow = lambda _: spark.range(8, numPartitions=8).rdd.map(lambda n: time.sleep(60)).count()
+    start = time.monotonic()
+    with pytest.raises(DeadlinePassed), cancelled_at(spark, start + 2):
+        modeling.in_parallel(slow, range(2))
+    assert time.monotonic() - start < 30
+    with cancelled_at(spark, time.monotonic() + 60):
+        assert spark.range(5).count() == 5
+    with pytest.raises(ZeroDivisionError), cancelled_at(spark, time.monotonic() + 60):
+        1 / 0
 
 
 def test_networks_train_on_incomplete_rows_and_score_every_held_out_row(spark):

@@ -18,6 +18,7 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from txrisk.models import boosting, classifiers, network, presets
 from txrisk.models import features as feats
 from txrisk.operators import curves, importance, metrics, prepare, splits
+from txrisk.operators.deadline import DeadlinePassed, cancelled_at
 from txrisk.operators.materialize import materialize
 from txrisk.plans import common
 from txrisk.sources import sinks
@@ -136,7 +138,10 @@ def in_parallel(fit, items, parallelism: int = FIT_PARALLELISM) -> list:
     them run at once and small fits no longer leave most of the cluster idle.
     """
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(fit, items))
+        # Each fit takes along its own copy of the calling thread's job tags.
+        session = SparkSession.getActiveSession()
+        started = [pool.submit(inheritable_thread_target(session)(fit), item) for item in items]
+        return [f.result() for f in started]
 
 
 def _fold_scores(train: DataFrame, folds: DataFrame, family: str, weighted: bool, seed: int,
@@ -440,39 +445,39 @@ def hyperparameter_search(spark: SparkSession, path: str, budget_seconds: float
                           seed: int = 0) -> DataFrame:
     """Time-budgeted random search over forest settings with stratified k-fold CV.
 
-    No trial starts after the budget is used up; each trial's loss is 1 − mean fold F1. Every
-    trial is returned. The winner is refit and evaluated on test: the row with trial = -1,
-    whose loss is 1 − test F1 and whose ``metrics`` hold all test metrics and the F1 per step.
+    Each trial's loss is 1 − mean fold F1. A trial that beats all earlier ones is refit and
+    evaluated on test at once, so nothing is left to do when the budget ends. The trial that
+    is running then is cancelled; it is logged like the others, without a loss. The winner's
+    evaluation is the row with trial = -1, whose loss is 1 − test F1 and whose ``metrics`` hold
+    all test metrics and the F1 per step. Only trials that were evaluated in time can win.
     """
+    start = time.monotonic()
     train, test = _design(spark, path)
-    folds = splits.stratified_folds(train.select("id", "time_step", "label"), n_folds)
+    folds = materialize(splits.stratified_folds(train.select("id", "time_step", "label"), n_folds))
     rng = random.Random(seed)
-    start = time.monotonic()
-    trials = []
-    best = None
+    trials, winner = [], None
     for trial in itertools.count():
-        # The first trial always runs, so a search always has a winner to evaluate.
-        if trial > 0 and time.monotonic() - start > budget_seconds:
-            break
         cfg = dict(numTrees=rng.randint(*_SEARCH_SPACE["numTrees"]), maxDepth=rng.randint(*_SEARCH_SPACE["maxDepth"]),
                    featureSubsetStrategy=str(round(rng.uniform(*_SEARCH_SPACE["featureSubsetStrategy"]), 3)),
                    impurity=rng.choice(_SEARCH_SPACE["impurity"]))
-        t0 = time.monotonic()
-        scored = _fold_scores(train, folds, "rf", False, seed, n_folds, **cfg)
-        f1 = metrics.binary_metrics(metrics.confusion_counts(scored, ["fold"])).agg(F.avg("f1")).first()[0]
-        fit_s = time.monotonic() - t0
-        loss = 1.0 - (f1 or 0.0)
-        trials.append((trial, "forest", time.monotonic() - start, fit_s, loss, {k: str(v) for k, v in cfg.items()}, None))
-        if best is None or loss < best[1]:
-            best = (cfg, loss)
-    schema = ("trial INT, model STRING, elapsed DOUBLE, fit_seconds DOUBLE, loss DOUBLE, config MAP<STRING,STRING>, "
-              "metrics MAP<STRING,DOUBLE>")
-    log = spark.createDataFrame(trials, schema)
-    model = classifiers.fit(train, "rf", seed=seed, **best[0])
-    found = _test_metrics(classifiers.score(model, test))
-    final = spark.createDataFrame([(-1, "forest", time.monotonic() - start, None, 1.0 - found["test_f1"],
-                                    {k: str(v) for k, v in best[0].items()}, found)], schema)
-    return log.unionByName(final)
+        config = {k: str(v) for k, v in cfg.items()}
+        began, loss, fit_seconds = time.monotonic(), None, None
+        try:
+            with cancelled_at(spark, start + budget_seconds):
+                scored = _fold_scores(train, folds, "rf", False, seed, n_folds, **cfg)
+                f1 = metrics.binary_metrics(metrics.confusion_counts(scored, ["fold"])).agg(F.avg("f1")).first()[0]
+                loss, fit_seconds = 1.0 - (f1 or 0.0), time.monotonic() - began
+                if winner is None or loss < winner[0]:
+                    found = _test_metrics(classifiers.score(classifiers.fit(train, "rf", seed=seed, **cfg), test))
+                    winner = (loss, (-1, "forest", time.monotonic() - start, None, 1.0 - found["test_f1"], config, found))
+        except DeadlinePassed:
+            pass
+        trials.append((trial, "forest", time.monotonic() - start, fit_seconds, loss, config, None))
+        if time.monotonic() - start >= budget_seconds:
+            break
+    return spark.createDataFrame(trials + ([winner[1]] if winner else []), (
+        "trial INT, model STRING, elapsed DOUBLE, fit_seconds DOUBLE, loss DOUBLE, config MAP<STRING,STRING>, "
+        "metrics MAP<STRING,DOUBLE>"))
 
 
 def _z_frame(df: DataFrame, stats: dict) -> DataFrame:

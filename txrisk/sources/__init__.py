@@ -5,9 +5,6 @@ from txrisk.sources.tables import (
     Tables,
     feature_names,
     model_feature_names,
-    read_classes_csv,
-    read_edges_csv,
-    read_features_csv,
     read_table,
 )
 
@@ -16,8 +13,5 @@ __all__ = [
     "Tables",
     "feature_names",
     "model_feature_names",
-    "read_classes_csv",
-    "read_edges_csv",
-    "read_features_csv",
     "read_table",
 ]

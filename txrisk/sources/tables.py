@@ -1,9 +1,8 @@
 """Readers for the transaction tables, with declared schemas.
 
-Every table can be read from Parquet (the default, columnar with filter push-down) or
-from delimited text in the layout the original data set ships in: the feature file has
-no header, the label and edge files have one. Schemas are declared, never inferred, so
-a scan reads only the columns a plan uses.
+Tables are Parquet, columnar with filter push-down. Schemas are declared, never inferred, so a
+scan reads only the columns a plan uses. ``txrisk.plans.loading`` makes the tables from the
+comma-separated files that the original data set ships in.
 """
 
 from __future__ import annotations
@@ -98,24 +97,6 @@ def name_features(raw: DataFrame, n_trans: int = N_TRANS_FEATURES, n_agg: int =
     return raw.toDF(*schema.fieldNames()).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def read_features_csv(spark: SparkSession, path: str, n_trans: int = N_TRANS_FEATURES,
-                      n_agg: int = N_AGG_FEATURES) -> DataFrame:
-    """Read the headerless feature file; names come from position, a bad cell fails the job."""
-    return spark.read.schema(features_schema(n_trans, n_agg)).csv(path, header=False, mode="FAILFAST")
-
-
-def read_classes_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the label file (``txId,class``) with its header; class text is kept as is."""
-    return spark.read.schema(CLASSES_SCHEMA).csv(
-        path, header=True, mode="FAILFAST", ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False)
-
-
-def read_edges_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the edge list (``txId1,txId2``) with its header."""
-    return spark.read.schema(EDGES_SCHEMA).csv(path, header=True, mode="FAILFAST")
-
-
 @dataclass(frozen=True)
 class Tables:
     """The tables of one data set, as Parquet files ``<root>/<name>.parquet``."""
