@@ -40,28 +40,68 @@ ENCODINGS = [
 ]
 SPAN = "array<struct<start:int,end:int,kind:int,value:string>>"
 P_BINS = 2000
+BLOCK = 128  # spans handled together, so that long lists aren't copied for each of them
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of up to ``BLOCK`` items."""
+    return F.when(F.size(items) > 0, F.transform(
+        F.sequence(F.lit(1), F.size(items), F.lit(BLOCK)), lambda at: F.slice(items, at, F.lit(BLOCK)))).otherwise(F.array())
+
+
+def _scanned(items: Column, first: Column, step: Callable[[Column, Column], tuple[Column, Column]],
+             none: Column) -> Column:
+    """Go through ``items`` in order with a state. ``step(state, item)`` gives the next state and
+    an array, and the result is all those arrays joined; ``none`` is an empty one."""
+    def one(s: Column, x: Column) -> Column:
+        state, out = step(s["state"], x)
+        return F.struct(state.alias("state"), F.concat(s["out"], out).alias("out"))
+
+    def block(s: Column, xs: Column) -> Column:
+        inner = F.aggregate(xs, F.struct(s["state"].alias("state"), none.alias("out")), one)
+        return _once(inner, lambda r: F.struct(r["state"].alias("state"), F.concat(s["out"], F.array(r["out"])).alias("out")))
+
+    start = F.struct(first.alias("state"), F.slice(F.array(none), 1, 0).alias("out"))
+    return _once(items, lambda xs: F.aggregate(_blocks(xs), start, block, lambda s: F.flatten(s["out"])))
+
+
+def _found(text: Column, pattern: str, group: int) -> Column:
+    """The matches of a pattern, each with the text before it (``gap``) and a group; the last
+    item is the text after them."""
+    return F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
+                        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
 
 
 def _matches(text: Column, pattern: str, kind: int, group: int, least: int) -> Column:
     """The matches of a pattern as spans, leftmost first and not overlapping. Their places
     follow from the lengths of the matches and of what lies between them."""
-    found = F.arrays_zip(
-        F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
     none = F.array().cast(SPAN)
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + x["gap"]
+    def step(at: Column, x: Column) -> tuple[Column, Column]:
+        begin = at + F.length(x["gap"])
         end = begin + F.coalesce(F.length(x["match"]), F.lit(0))
         span = F.array(F.struct(begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"),
                                 x["match"].alias("value"))).cast(SPAN)
-        long_enough = F.length(x["value"]) >= least
-        return F.struct(end.alias("at"), F.when(long_enough, F.concat(state["spans"], span))
-                        .otherwise(state["spans"]).alias("spans"))
+        return end, F.when(F.length(x["value"]) >= least, span).otherwise(none)
+
+    return F.when(text.rlike(pattern), _scanned(_found(text, pattern, group), F.lit(0), step, none)).otherwise(none)
 
-    return F.when(text.rlike(pattern), F.aggregate(found, start, step, lambda s: s["spans"])).otherwise(none)
+
+def _without_patterns(text: Column) -> Column:
+    """The text with spaces in place of what the patterns find."""
+    for _, pattern, group, least in PATTERNS:
+        def cleared(whole: Column) -> Column:
+            hidden = lambda x: F.when(F.length(x["value"]) >= least, F.repeat(F.lit(" "), F.length(x["match"]))).otherwise(
+                F.coalesce(x["match"], F.lit("")))
+            return F.array_join(F.transform(_found(whole, pattern, group), lambda x: F.concat(x["gap"], hidden(x))), "")
+
+        text = _once(text, cleared)
+    return text
 
 
 def pattern_spans(text: Column) -> Column:
@@ -103,38 +143,15 @@ def _randomness(value: Column, alphabet: str) -> Column:
     return F.least(F.lit(1.0), 3 * F.least(uniform, in_runs, serial))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _inside(inner: Column, outer: Column) -> Column:
-    return (outer["start"] <= inner["start"]) & (inner["end"] <= outer["end"])
-
-
-def _left_over(s: Column, base: Column) -> Column:
-    """The candidates in what the spans of ``base`` leave of a span that they cover in part."""
-    def blanked(value: Column, b: Column) -> Column:
-        start, end = F.greatest(b["start"], s["start"]) - s["start"], F.least(b["end"], s["end"]) - s["start"]
-        return F.concat(F.substring(value, F.lit(1), start), F.repeat(F.lit(" "), end - start),
-                        F.substring(value, end + 1, F.length(value)))
-
-    covering = F.filter(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    rest = _once(F.aggregate(covering, s["value"], blanked),
-                 lambda value: _matches(value, CANDIDATE, len(PATTERNS), 0, 20))
-    moved = F.transform(rest, lambda r: F.struct(
-        (r["start"] + s["start"]).alias("start"), (r["end"] + s["start"]).alias("end"), r["kind"].alias("kind"),
-        r["value"].alias("value")))
-    partly = (F.size(covering) > 0) & ~F.exists(covering, lambda b: _inside(s, b))
-    return F.when(partly, moved).otherwise(F.array().cast(SPAN))
-
-
 def candidates(text: Column) -> Column:
     """Strings that could be keys: ``start, end, p, length_class``."""
-    whole = _matches(F.coalesce(text, F.lit("")), CANDIDATE, len(PATTERNS), 0, 20)
-    both = F.struct(whole.alias("whole"), pattern_spans(text).alias("base"))
-    spans = _once(both, lambda x: F.concat(x["whole"], F.flatten(F.transform(
-        x["whole"], lambda s: _left_over(s, x["base"])))))
+    text, kind = F.coalesce(text, F.lit("")), len(PATTERNS)
+    named = F.lit(False)
+    for _, pattern, *_ in PATTERNS:
+        named = named | text.rlike(pattern)
+    left_over = F.when(named, _matches(_without_patterns(text), CANDIDATE, kind, 0, 20)).otherwise(F.array().cast(SPAN))
+    both = F.array_sort(F.concat(_matches(text, CANDIDATE, kind, 0, 20), left_over))
+    spans = _once(both, lambda xs: F.filter(xs, lambda x, n: (n == 0) | (F.get(xs, n - 1) != x)))
     mixed = F.filter(spans, lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"))
 
     def tested(s: Column) -> Column:
@@ -168,20 +185,22 @@ def secret_spans(text: Column, limits: dict[int, float]) -> Column:
     """All spans as ``start, end, kind``, in that order; kind names are in ``kind_name``.
     Random strings inside a pattern's span or a longer random string are not repeated."""
     table = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]) if limits else None
-    bare = lambda s, kind: F.struct(s["start"].alias("start"), s["end"].alias("end"), kind.alias("kind"))
 
     def ordinary(c: Column) -> Column:
         return F.lit(False) if table is None else F.coalesce(c["p"] <= table[c["length_class"]], F.lit(False))
 
-    def joined(x: Column) -> Column:
-        base, random = x["base"], x["random"]
-        longer = lambda c, o: _inside(c, o) & (o["end"] - o["start"] > c["end"] - c["start"])
-        new = F.filter(random, lambda c: ~F.exists(base, lambda b: _inside(c, b)) & ~F.exists(random, lambda o: longer(c, o)))
-        return F.array_sort(F.concat(F.transform(base, lambda s: bare(s, s["kind"])),
-                                     F.transform(new, lambda s: bare(s, F.lit(len(PATTERNS))))))
+    def kept(reach: Column, x: Column) -> tuple[Column, Column]:
+        # Spans come by start, longer ones first, so one that ends within reach lies in another.
+        span = F.array(F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind")))
+        inside = (x["kind"] == len(PATTERNS)) & (x["end"] <= reach)
+        return F.greatest(reach, x["end"]), F.when(inside, none).otherwise(span)
 
+    none = F.array().cast("array<struct<start:int,end:int,kind:int>>")
     random = F.filter(candidates(text), lambda c: ~ordinary(c))
-    return _once(F.struct(pattern_spans(text).alias("base"), random.alias("random")), joined)
+    placed = lambda s, kind: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), kind.alias("kind"), s["end"].alias("end"))
+    spans = F.array_sort(F.concat(F.transform(pattern_spans(text), lambda s: placed(s, s["kind"])),
+                                  F.transform(random, lambda s: placed(s, F.lit(len(PATTERNS))))))
+    return F.array_sort(_scanned(spans, F.lit(-1), kept, none))
 
 
 def span_list(spans: Column) -> Column:
@@ -194,13 +213,27 @@ def span_list(spans: Column) -> Column:
 
 def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """The text with each stretch of overlapping spans replaced by a mark."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(state: Column, s: Column) -> Column:
-        fresh = s["start"] >= state["at"]
-        between = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(fresh, F.concat(state["out"], between, F.lit(mark))).otherwise(state["out"]).alias("out"))
-
-    rest = lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    none = F.array().cast("array<struct<start:int,end:int,fresh:boolean>>")
+
+    def fresh(reach: Column, s: Column) -> tuple[Column, Column]:
+        # What a span adds to those before it; one that overlaps them gets no mark of its own.
+        new = F.array(F.struct(F.greatest(s["start"], reach).alias("start"), s["end"].alias("end"),
+                               (s["start"] >= reach).alias("fresh")))
+        return F.greatest(reach, s["end"]), F.when(s["end"] > reach, new).otherwise(none)
+
+    def replaced(parts: Column) -> Column:
+        end_of = lambda n: F.coalesce(F.get(parts, n)["end"], F.lit(0))
+        blocks = F.transform(_blocks(parts), lambda xs, n: F.struct(xs.alias("xs"), end_of(n * BLOCK - 1).alias("from")))
+
+        def block(b: Column) -> Column:
+            # Each block cuts its own stretch out of the text, as finding a place takes time.
+            stretch = F.substring(text, b["from"] + 1, F.element_at(b["xs"], -1)["end"] - b["from"])
+            return _once(stretch, lambda own: F.array_join(F.transform(b["xs"], lambda x, n: _once(
+                F.coalesce(F.get(b["xs"], n - 1)["end"], b["from"]), lambda before: F.concat(
+                    F.substring(own, before - b["from"] + 1, x["start"] - before),
+                    F.when(x["fresh"], mark).otherwise("")))), ""))
+
+        rest = F.substring(text, F.element_at(parts, -1)["end"] + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(blocks, block), ""), rest)
+
+    return F.when(F.size(spans) > 0, _once(_scanned(spans, F.lit(0), fresh, none), replaced)).otherwise(text)
