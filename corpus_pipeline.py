@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from txrisk.llm import exact_dedup, near_dedup, packing, quality, secret_scan
 from txrisk.llm.queries import GOOD, quality_model, tokenizer_file
+from txrisk.sources.sinks import shared_folder
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -71,7 +72,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the folder's documents. Results go to a new folder under the one
     that ``spark.checkpoint.dir`` names."""
-    store = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4()}"
+    store = shared_folder(spark, f"corpus-{uuid.uuid4()}")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         target = f"{store}/{name.replace(' ', '-')}"
