@@ -6,14 +6,10 @@ from txrisk.functions.columns import (
     class_code,
     class_name,
     f1_expr,
-    leaky_relu,
     normalized_class,
     ordered_key,
-    precision_expr,
     ratio,
-    recall_expr,
     row_fingerprint,
-    sigmoid,
 )
 
 __all__ = [
@@ -22,12 +18,8 @@ __all__ = [
     "class_code",
     "class_name",
     "f1_expr",
-    "leaky_relu",
     "normalized_class",
     "ordered_key",
-    "precision_expr",
     "ratio",
-    "recall_expr",
     "row_fingerprint",
-    "sigmoid",
 ]

@@ -61,27 +61,11 @@ def ratio(num: Column | str, den: Column | str, zero: float | None = 0.0) -> Col
     return F.when(_col(den) == 0, F.lit(zero)).otherwise(q)
 
 
-def precision_expr(tp: Column | str, fp: Column | str) -> Column:
-    return ratio(_col(tp), _col(tp) + _col(fp))
-
-
-def recall_expr(tp: Column | str, fn: Column | str) -> Column:
-    return ratio(_col(tp), _col(tp) + _col(fn))
-
-
 def f1_expr(tp: Column | str, fp: Column | str, fn: Column | str) -> Column:
     """Harmonic mean of precision and recall as ``2tp / (2tp + fp + fn)``, 0 on 0/0."""
     return ratio(2 * _col(tp), 2 * _col(tp) + _col(fp) + _col(fn))
 
 
-def sigmoid(x: Column | str) -> Column:
-    return 1.0 / (1.0 + F.exp(-_col(x)))
-
-
-def leaky_relu(x: Column | str, slope: float = 0.01) -> Column:
-    return F.greatest(_col(x), _col(x) * slope)
-
-
 def ordered_key(x: Column | str) -> Column:
     """A BIGINT that never decreases as the double ``x`` grows, distinct for distinct
     finite doubles of magnitude at least 2^-1000.

@@ -310,11 +310,14 @@ PREPARE_DATASET_SQL = with_views(TRANSACTIONS_SQL + _PREPARED_ROWS, "SELECT * FR
 def preview(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
     """The first ``n`` transactions with their class, in (time_step, id) order.
 
-    Spark plans this as a per-partition top-n merged on one task, so only
-    ``n`` rows per partition move, whatever the table size.
+    The ids are chosen on narrow rows, and the features of these ``n`` alone are read then, so
+    no shuffle carries the features of other rows.
     """
-    rows = common.prepared(common.tables(spark, path), columns=None)
-    return rows.orderBy(F.asc_nulls_last("time_step"), F.asc("id")).limit(n)
+    t = common.tables(spark, path)
+    order = [F.asc_nulls_last("time_step"), F.asc("id")]
+    chosen = common.prepared(t).orderBy(*order).limit(n).select("id", "class")
+    # All rows of a chosen id are identical.
+    return t.features().join(F.broadcast(chosen), "id").dropDuplicates(["id"]).orderBy(*order)
 
 
 PREVIEW_SQL = with_views(TRANSACTIONS_SQL, """

@@ -13,7 +13,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -37,6 +36,12 @@ def _hadoop_fs(spark: SparkSession, folder: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds anything that readers see."""
+    fs, path = _hadoop_fs(spark, folder)
+    return fs.exists(path) and any(st.getPath().getName()[0] not in "_." for st in fs.listStatus(path))
+
+
 def _versions(spark: SparkSession, folder: str) -> list[int]:
     fs, path = _hadoop_fs(spark, folder)
     if not fs.exists(path):
@@ -110,12 +115,9 @@ def append_runs(runs: DataFrame, store: str) -> None:
     runs again adds nothing.
     """
     spark = runs.sparkSession
-    try:
-        stored = spark.read.parquet(store).select("experiment", "run_id")
-    except AnalysisException:
-        stored = None
-    new = runs if stored is None else runs.join(stored, ["experiment", "run_id"], "left_anti")
-    new.write.mode("append").partitionBy("experiment").parquet(store)
+    if exists(spark, store):
+        runs = runs.join(spark.read.parquet(store).select("experiment", "run_id"), ["experiment", "run_id"], "left_anti")
+    runs.write.mode("append").partitionBy("experiment").parquet(store)
 
 
 def read_runs(spark: SparkSession, store: str) -> DataFrame:
