@@ -13,6 +13,7 @@ NAMES = [
     "pr_curve", "roc_curve", "best_threshold", "tuned_evaluation", "log_loss", "focal_loss",
     "classification_report", "score_mean_std_per_step", "performance_vs_volume",
     "score_by_contamination", "cv_summary", "multi_run_pr_summary",
+    "threshold_backtest",
 ]
 
 
@@ -24,7 +25,7 @@ def test_matches_sql_on_dirty_tables(spark, name):
     assert_same_rows(got, expected)
 
 
-@pytest.mark.parametrize("name", ["score_per_step", "tuned_evaluation", "pr_curve"])
+@pytest.mark.parametrize("name", ["score_per_step", "tuned_evaluation", "pr_curve", "threshold_backtest"])
 def test_matches_sql_at_sf001(spark, name):
     folder = data_path("sf0.01")
     got = getattr(evaluation, name)(spark, folder)

@@ -37,10 +37,10 @@ def test_matches_sql_on_dirty_tables(spark, tmp_path, mod, name):
 
 
 @pytest.mark.parametrize("name", ["holdout_split", "expanding_folds", "stratified_folds", "label_quality_report",
-                                  "edge_degree_profile"])
+                                  "edge_degree_profile", "build_cases"])
 def test_matches_sql_at_sf001(spark, name):
     folder = data_path("sf0.01")
-    mod = exploration if hasattr(exploration, name) else preparation
+    mod = next(m for m in MODULES if hasattr(m, name))
     got = getattr(mod, name)(spark, folder)
     expected = duck_for(folder).execute(getattr(mod, name.upper() + "_SQL")).df()
     assert_same_rows(got, expected)

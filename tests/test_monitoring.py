@@ -50,6 +50,22 @@ def test_illicit_funds_match_a_walk_over_the_tables(spark):
     assert {r["id"]: (r["hops"], r["origin"]) for r in got} == _walk(payments, illicit)
 
 
+@pytest.mark.parametrize("links", [
+    [],
+    [(5, 5), (1, None)],
+    [(n, n + 1) for n in range(60)] + [(100, 200), (200, 100), (200, 100)],
+    [(500, n) for n in range(200)] + [(700, n) for n in range(600, 650)] + [(649, 900), (900, 901)],
+], ids=["none", "no partners", "chain and repeats", "hubs"])
+def test_linked_ids_are_grouped_under_the_lowest(spark, links):
+    root = {i: i for pair in links for i in pair if None not in pair and pair[0] != pair[1]}
+    for _ in root:
+        for a, b in links:
+            if a in root and b in root:
+                root[a] = root[b] = min(root[a], root[b])
+    got = graph.groups(spark.createDataFrame(links, "a bigint, b bigint")).collect()
+    assert sorted((r["id"], r["root"]) for r in got) == sorted(root.items())
+
+
 def test_ranks_run_through_all_ranges(spark):
     rows = spark.createDataFrame([(n % 3, float(n * 7919 % 1009) / 7) for n in range(900)], "part int, x double")
     got = ordering.ranks(rows, ["part"], [rows["x"].desc()]).collect()

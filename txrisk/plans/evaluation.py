@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions import f1_expr, ratio
-from txrisk.operators import curves, metrics, scores
+from txrisk.operators import curves, metrics, prepare, scores
 from txrisk.operators.materialize import materialize
+from txrisk.operators.ordering import null_safe_on
 from txrisk.plans import common
 from txrisk.plans.sql_views import EVALUATED_SQL, with_views
 from txrisk.sources import sinks
@@ -529,3 +530,52 @@ def score_quantiles_approx(spark: SparkSession, path: str, accuracy: int = 10_00
     pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_qv").alias("score"))
     return agg.select(*RUN, F.explode(pairs).alias("p")).select(*RUN, F.col("p.q").alias("q"),
                                                                 F.col("p.score").alias("score"))
+
+
+def threshold_backtest(spark: SparkSession, path: str) -> DataFrame:
+    """How each run would have done with thresholds tuned on what was known at the time.
+
+    Before every test step but the first, the threshold with the best illicit F1 on the
+    earlier test steps is chosen, then measured on that step. Metrics are null for a step
+    without rows or without earlier ones.
+    """
+    first, last = prepare.TRAIN_LAST_STEP + 1, prepare.TEST_LAST_STEP
+    rows = materialize(common.in_steps(common.evaluated(common.tables(spark, path)), first, last))
+    chosen = materialize(curves.thresholds_so_far(rows, range(first + 1, last + 1)))
+    # One row per run and step.
+    now = chosen.select(*[F.col(k).alias("_c_" + k) for k in [*RUN, "time_step"]], "threshold")
+    judged = rows.join(F.broadcast(now), null_safe_on([*RUN, "time_step"], "_c_")).withColumn(
+        "prediction", (F.col("score") >= F.col("threshold")).cast("int"))
+    counts = metrics.confusion_counts(judged, [*RUN, "time_step"], extra=[F.count_if(F.col("label") == 1).alias("n_illicit")])
+    counts = counts.select(*[F.col(k).alias("_n_" + k) for k in [*RUN, "time_step"]], "n", "n_illicit", "tp", "fp", "fn", "tn")
+    every = chosen.join(counts, null_safe_on([*RUN, "time_step"], "_n_"), "left").na.fill(
+        0, ["n", "n_illicit", "tp", "fp", "fn", "tn"])
+    known = lambda name: F.when(F.col("threshold").isNotNull(), F.col(name)).alias(name)
+    return metrics.binary_metrics(every, null_when_empty=True).select(
+        *RUN, "time_step", "threshold", "n", "n_illicit", known("precision"), known("recall"), known("f1"))
+
+
+THRESHOLD_BACKTEST_SQL = with_views(EVALUATED_SQL + """,
+late AS (SELECT * FROM ev WHERE time_step BETWEEN 35 AND 49),
+spine AS (SELECT * FROM (SELECT DISTINCT model, level, run FROM late), (SELECT unnest(range(36, 50))::INT AS s)),
+points AS (SELECT model, level, run, s, score, COUNT(*) FILTER (WHERE label = 1) AS pos, COUNT(*) AS k
+           FROM late JOIN (SELECT unnest(range(36, 50))::INT AS s) ON time_step < s GROUP BY ALL),
+sums AS (SELECT *, SUM(pos) OVER (r ORDER BY score DESC) AS hits, SUM(k) OVER (r ORDER BY score DESC) AS flagged,
+                SUM(pos) OVER r AS illicit FROM points WINDOW r AS (PARTITION BY model, level, run, s)),
+chosen AS (SELECT model, level, run, s, score AS threshold FROM sums
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY model, level, run, s ORDER BY 2 * hits / (flagged + illicit) DESC, score) = 1),
+judged AS (
+  SELECT a.model, a.level, a.run, a.s AS time_step, ANY_VALUE(c.threshold) AS threshold, COUNT(e.txId) AS n,
+         COUNT(*) FILTER (WHERE e.label = 1) AS n_illicit,
+         COUNT(*) FILTER (WHERE e.score >= c.threshold) AS flagged,
+         COUNT(*) FILTER (WHERE e.label = 1 AND e.score >= c.threshold) AS hits
+  FROM spine a
+  LEFT JOIN chosen c ON c.model = a.model AND c.level IS NOT DISTINCT FROM a.level AND c.run = a.run AND c.s = a.s
+  LEFT JOIN late e ON e.model = a.model AND e.level IS NOT DISTINCT FROM a.level AND e.run = a.run AND e.time_step = a.s
+  GROUP BY a.model, a.level, a.run, a.s)""", """
+SELECT model, level, run, time_step, threshold, n, n_illicit,
+       CASE WHEN n > 0 AND threshold IS NOT NULL THEN COALESCE(hits / NULLIF(flagged, 0), 0) END AS precision,
+       CASE WHEN n > 0 AND threshold IS NOT NULL THEN COALESCE(hits / NULLIF(n_illicit, 0), 0) END AS recall,
+       CASE WHEN n > 0 AND threshold IS NOT NULL THEN COALESCE(2 * hits / NULLIF(flagged + n_illicit, 0), 0) END AS f1
+FROM judged
+""")
