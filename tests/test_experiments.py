@@ -61,7 +61,7 @@ def test_repeated_fits_score_every_row_in_every_run(spark, path, held_out):
 
 
 def test_staged_margins_and_history_agree_with_the_model(spark, path):
-    train, test = modeling._design(spark, path)
+    train, test = modeling.design_rows(spark, path)
     model = classifiers.fit(train.selectExpr("*", "1.0 AS weight"), "lgbm", weighted=True, preset=SMALL)
     values = boosting.leaf_values(model)
     want = classifiers.score(model, test).toPandas().set_index("id").sort_index()

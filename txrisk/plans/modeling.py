@@ -35,7 +35,7 @@ from txrisk.sources.tables import model_feature_names
 FEATURES = model_feature_names()
 
 
-def _design(spark: SparkSession, path: str):
+def design_rows(spark: SparkSession, path: str):
     """Training and test rows of the labelled design matrix.
 
     The matrix is checkpointed once, so the fits, scorings and folds of a job read it
@@ -48,7 +48,7 @@ def _design(spark: SparkSession, path: str):
 
 def pca_variance(spark: SparkSession, path: str) -> DataFrame:
     """Variance explained by each principal component of the standardized training features."""
-    train, _ = _design(spark, path)
+    train, _ = design_rows(spark, path)
     return feats.pca_variance(train, FEATURES)
 
 
@@ -62,7 +62,7 @@ def logistic_regression(spark: SparkSession, path: str) -> DataFrame:
 
     Without any complete row there is nothing to fit, and the result is empty.
     """
-    train, _ = _design(spark, path)
+    train, _ = design_rows(spark, path)
     train = train.dropna(subset=FEATURES)
     if train.isEmpty():
         return spark.createDataFrame([], "term STRING, coefficient DOUBLE")
@@ -81,13 +81,13 @@ def _scored(model, test: DataFrame, name: str, run: int = 0) -> DataFrame:
 
 def random_forest(spark: SparkSession, path: str, n_trees: int = presets.FOREST["trees"]) -> DataFrame:
     """Forest with entropy splits and 87.3% of features per split; test-period scores."""
-    train, test = _design(spark, path)
+    train, test = design_rows(spark, path)
     return _scored(classifiers.fit(train, "rf", n_trees=n_trees), test, "forest")
 
 
 def boosted_trees(spark: SparkSession, path: str, preset: str = "wrapper") -> DataFrame:
     """Boosted trees with 0.3/0.7 class weights and a boosting preset; test-period scores."""
-    train, test = _design(spark, path)
+    train, test = design_rows(spark, path)
     train = prepare.fixed_class_weights(train, *presets.CLASS_WEIGHTS)
     return _scored(classifiers.fit(train, "lgbm", weighted=True, preset=preset), test, "boost")
 
@@ -95,12 +95,12 @@ def boosted_trees(spark: SparkSession, path: str, preset: str = "wrapper") -> Da
 def boosted_trees_depthwise(spark: SparkSession, path: str,
                             rounds: int = presets.DEPTHWISE["rounds"]) -> DataFrame:
     """Depth-wise boosting defaults (100 rounds, depth 6, rate 0.3); test-period scores."""
-    train, test = _design(spark, path)
+    train, test = design_rows(spark, path)
     return _scored(classifiers.fit(train, "xgboost", maxIter=rounds), test, "boost_depthwise")
 
 
-def _holdout_frames(spark: SparkSession, path: str):
-    train, test = _design(spark, path)
+def holdout_rows(spark: SparkSession, path: str):
+    train, test = design_rows(spark, path)
     held = splits.holdout_split(train)
     fit_rows = prepare.fixed_class_weights(held.filter(F.col("split") == "train"), *presets.CLASS_WEIGHTS)
     val_rows = held.filter(F.col("split") == "validation").withColumn("weight", F.lit(1.0))
@@ -109,7 +109,7 @@ def _holdout_frames(spark: SparkSession, path: str):
 
 def boosting_history(spark: SparkSession, path: str, preset: str = "walk_forward") -> DataFrame:
     """Per round: log loss and illicit F1 on weighted training rows and unweighted validation rows."""
-    fit_rows, val_rows, _ = _holdout_frames(spark, path)
+    fit_rows, val_rows, _ = holdout_rows(spark, path)
     model = classifiers.fit(fit_rows, "lgbm", weighted=True, preset=preset)
     values = boosting.leaf_values(model)
     tr = boosting.history(model, values, fit_rows, weighted=True)
@@ -121,7 +121,7 @@ def boosting_history(spark: SparkSession, path: str, preset: str = "walk_forward
 def boosting_early_stop(spark: SparkSession, path: str, preset: str = "walk_forward",
                         patience: int = 50) -> DataFrame:
     """Boost, find the best validation round under a 50-round patience, score test rows with it."""
-    fit_rows, val_rows, test = _holdout_frames(spark, path)
+    fit_rows, val_rows, test = holdout_rows(spark, path)
     model = classifiers.fit(fit_rows, "lgbm", weighted=True, preset=preset)
     values = boosting.leaf_values(model)
     best = boosting.early_stop_round(boosting.history(model, values, val_rows), patience)
@@ -166,7 +166,7 @@ def cross_validate(spark: SparkSession, path: str, family: str = "lr", k: int =
     """F1 and micro-F1 per stratified fold for one model family."""
     if family not in classifiers.FAMILIES:
         raise ValueError(f"unknown model family {family!r}")
-    train, _ = _design(spark, path)
+    train, _ = design_rows(spark, path)
     folds = splits.stratified_folds(train.select("id", "time_step", "label"), k)
     scored = _fold_scores(train, folds, family, weighted, seed, k)
     m = metrics.binary_metrics(metrics.confusion_counts(scored, ["fold"]))
@@ -176,7 +176,7 @@ def cross_validate(spark: SparkSession, path: str, family: str = "lr", k: int =
 
 def fit_predict(spark: SparkSession, path: str, family: str = "lr", seed: int = 123) -> DataFrame:
     """Refit a classifier on all training rows; illicit probabilities and labels for test rows."""
-    train, test = _design(spark, path)
+    train, test = design_rows(spark, path)
     if family == "ones":
         return test.select(F.lit("ones").alias("model"), F.lit(0).alias("run"), "id", "time_step", "label",
                            F.lit(1.0).alias("score"), F.lit(1).alias("prediction"))
@@ -186,7 +186,7 @@ def fit_predict(spark: SparkSession, path: str, family: str = "lr", seed: int =
 def repeated_fit_predict(spark: SparkSession, path: str, family: str = "rf", runs: int = 5,
                          seed: int = 123) -> DataFrame:
     """Refit and predict ``runs`` times with seeds seed + run on the same split."""
-    train, test = _design(spark, path)
+    train, test = design_rows(spark, path)
     kw = dict(n_trees=presets.FOREST_DEFAULT_TREES) if family == "rf" else {}
     models = in_parallel(lambda r: classifiers.fit(train, family, seed=seed + r, **kw), range(runs))
     out = None
@@ -198,7 +198,7 @@ def repeated_fit_predict(spark: SparkSession, path: str, family: str = "rf", run
 
 def model_roundtrip(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     """Save a fitted classifier, load it in a new job, and score test rows with both."""
-    train, test = _design(spark, path)
+    train, test = design_rows(spark, path)
     model = classifiers.fit(train, "rf", n_trees=presets.FOREST_WALK_FORWARD_TREES)
     folder = folder or sinks.shared_folder(spark, f"txrisk/models/roundtrip-{uuid.uuid4().hex}")
     model.write().save(folder)
@@ -221,7 +221,7 @@ def _fold_rows(train: DataFrame, weighted: bool) -> DataFrame:
 
 def fitted_importance(spark: SparkSession, path: str, preset: str = "walk_forward") -> DataFrame:
     """Boost on each walk-forward fold; split count and total gain of every feature used."""
-    train, _ = _design(spark, path)
+    train, _ = design_rows(spark, path)
     tagged = _fold_rows(train, weighted=True).filter(F.col("split") == "train")
     models = in_parallel(lambda k: classifiers.fit(tagged.filter(F.col("fold") == k), "lgbm", weighted=True,
                                                    preset=preset), range(5))
@@ -238,7 +238,7 @@ def walk_forward_evaluation(spark: SparkSession, path: str, family: str = "rf",
     Boosted models stop early: a fold is scored with the trees up to its best validation
     round, and the refit takes as many rounds as the folds' best rounds average."""
     boosted = family != "rf"
-    train, test = _design(spark, path)
+    train, test = design_rows(spark, path)
     kw = dict(preset=preset, weighted=True) if boosted else dict(n_trees=presets.FOREST_WALK_FORWARD_TREES)
     fit_rows = prepare.fixed_class_weights(train, *presets.CLASS_WEIGHTS) if boosted else train
     tagged = _fold_rows(train, weighted=boosted)
@@ -285,7 +285,7 @@ def explain_walk_forward(spark: SparkSession, path: str, preset: str = "walk_for
     averages (null fold); and ``importances``, with every feature's split count per fold and
     its average, zeros included. By default ``home`` lies under the shared folder.
     """
-    train, _ = _design(spark, path)
+    train, _ = design_rows(spark, path)
     tagged = _fold_rows(train, weighted=True)
     part = lambda k, name: tagged.filter((F.col("fold") == k) & (F.col("split") == name))
     models = in_parallel(lambda k: classifiers.fit(part(k, "train"), "lgbm", weighted=True, preset=preset), range(5))
@@ -352,7 +352,7 @@ def evaluate_search_winner(spark: SparkSession, path: str, seed: int = 123) -> D
     steps = [*range(prepare.TRAIN_LAST_STEP + 1, prepare.TEST_LAST_STEP + 1), None] if best else []
     report = spark.createDataFrame([(s, best["search_id"], best["trial"]) for s in steps],
                                    "time_step INT, search_id STRING, trial INT")
-    train, test = _design(spark, path)
+    train, test = design_rows(spark, path)
     if best:
         depth = min(presets.FOREST["depth"], math.ceil(math.log2(int(config["max_leaves"]))))
         model = classifiers.fit(train, "rf", seed=seed, n_trees=int(config["n_estimators"]), maxDepth=depth,
@@ -371,7 +371,7 @@ def evaluate_search_winner(spark: SparkSession, path: str, seed: int = 123) -> D
 def holdout_evaluation(spark: SparkSession, path: str, preset: str = "holdout") -> DataFrame:
     """Boost on the first 80% of training rows, tune the threshold on the validation rows
     and on the test rows, and report test F1 at each."""
-    fit_rows, val_rows, test = _holdout_frames(spark, path)
+    fit_rows, val_rows, test = holdout_rows(spark, path)
     model = classifiers.fit(fit_rows, "lgbm", weighted=True, preset=preset)
     v = classifiers.score(model, val_rows).withColumn("_g", F.lit(0))
     th = _tuned_f1(v, ["_g"]).first()["threshold"]
@@ -399,7 +399,7 @@ def model_comparison(spark: SparkSession, path: str, fold_counts=(10,), weightin
                      families=("lr", "xgboost"), seed: int = 456, store: str | None = None) -> DataFrame:
     """Grid of fold count × class weighting × model family: cross-validated F1, test F1 and
     per-step test F1, logged as runs. Returns one metric per row."""
-    train, test = _design(spark, path)
+    train, test = design_rows(spark, path)
     source = hashlib.sha1(path.encode()).hexdigest()[:12]
     out = None
     for k in fold_counts:
@@ -452,7 +452,7 @@ def hyperparameter_search(spark: SparkSession, path: str, budget_seconds: float
     all test metrics and the F1 per step. Only trials that were evaluated in time can win.
     """
     start = time.monotonic()
-    train, test = _design(spark, path)
+    train, test = design_rows(spark, path)
     folds = materialize(splits.stratified_folds(train.select("id", "time_step", "label"), n_folds))
     rng = random.Random(seed)
     trials, winner = [], None
@@ -491,7 +491,7 @@ def _z_frame(df: DataFrame, stats: dict) -> DataFrame:
 
 def _net_scores(spark: SparkSession, path: str, kind: str, loss: str, epochs: int, seed: int,
                 batch_size: int = 32):
-    train, test = _design(spark, path)
+    train, test = design_rows(spark, path)
     stats = feats.standardization_stats(train, FEATURES)
     zf = [f"z_{c}" for c in FEATURES]
     spec = network.Spec(kind, len(FEATURES))
@@ -509,7 +509,7 @@ def dense_network(spark: SparkSession, path: str, epochs: int = 5, seed: int = 0
 def convnet_fit(spark: SparkSession, path: str, epochs: int = 5, seed: int = 0, batch_size: int = 1) -> DataFrame:
     """Train the 1-D convolutional network with focal loss and Adam, one row per step within each
     partition as the original network did; mean loss per epoch."""
-    train, _ = _design(spark, path)
+    train, _ = design_rows(spark, path)
     stats = feats.standardization_stats(train, FEATURES)
     zf = [f"z_{c}" for c in FEATURES]
     z = _z_frame(train, stats)
@@ -540,7 +540,7 @@ def score_transactions(spark: SparkSession, path: str, first: int = 35, last: in
         source = hashlib.sha1(path.encode()).hexdigest()[:12]
         model_folder = sinks.shared_folder(spark, f"txrisk/models/scorer-{source}")
         sinks.save_model_once(spark, model_folder, lambda: classifiers.fit(
-            _design(spark, path)[0], "rf", n_trees=presets.FOREST_WALK_FORWARD_TREES))
+            design_rows(spark, path)[0], "rf", n_trees=presets.FOREST_WALK_FORWARD_TREES))
     model = PipelineModel.load(model_folder)
     rows = txs.filter(F.col("time_step").between(first, last))
     s = classifiers.score(model, rows, keep=("id",))
