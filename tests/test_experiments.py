@@ -12,6 +12,7 @@ import pytest
 
 from helpers import data_path, duck_for
 from txrisk.models import boosting, classifiers
+from txrisk.operators import splits
 from txrisk.plans import modeling, search
 from txrisk.plans.sql_views import TRANSACTIONS_SQL, with_views
 from txrisk.sources import sinks
@@ -97,6 +98,17 @@ def test_cross_validation_holds_out_every_training_row_once(spark, path):
     assert got[["f1", "micro_f1"]].apply(lambda c: c.between(0, 1)).all(axis=None)
 
 
+@pytest.mark.parametrize("n", [0, 3, 10, 57, 200])
+def test_fold_parts_are_those_of_the_expanding_folds(spark, n):
+    train = spark.createDataFrame([(i * 7919 % 1000, i % 4, i % 2) for i in range(n)], "id bigint, time_step int, label int")
+    want = splits.expanding_folds(train).collect()
+    part = modeling.walk_forward_parts(train, weighted=True)
+    for k in range(5):
+        for name in ("train", "validation"):
+            assert sorted(r["id"] for r in part(k, name).collect()) == sorted(
+                r["id"] for r in want if (r["fold"], r["split"]) == (k, name))
+
+
 @pytest.mark.parametrize("family", ["rf", "lgbm"])
 def test_walk_forward_averages_its_folds(spark, path, family):
     got = modeling.walk_forward_evaluation(spark, path, family, preset=SMALL).toPandas()

@@ -28,6 +28,7 @@ from txrisk.models import features as feats
 from txrisk.operators import curves, importance, metrics, prepare, splits
 from txrisk.operators.deadline import DeadlinePassed, cancelled_at
 from txrisk.operators.materialize import materialize
+from txrisk.operators.ordering import positions
 from txrisk.plans import common
 from txrisk.sources import sinks
 from txrisk.sources.tables import model_feature_names
@@ -212,19 +213,30 @@ def _tuned_f1(scored: DataFrame, by) -> DataFrame:
     return curves.best_threshold(curves.threshold_table(scored, by), by)
 
 
-def _fold_rows(train: DataFrame, weighted: bool) -> DataFrame:
-    """Training rows tagged with their walk-forward folds. A row takes part in up to five."""
+def walk_forward_parts(train: DataFrame, weighted: bool):
+    """``part(k, name)``: the 'train' or 'validation' rows of walk-forward fold ``k``, with their ``fold``.
+
+    Each row is stored once with its position in time order, and the folds are intervals of it.
+    """
     rows = prepare.fixed_class_weights(train, *presets.CLASS_WEIGHTS) if weighted else train
-    folds = splits.expanding_folds(train.select("id", "time_step", "label"))
-    return materialize(rows.join(folds.select("id", "fold", "split"), "id"))
+    places = positions(materialize(train.select("id", "time_step")))
+    placed = materialize(rows.join(places.select("id", "position"), "id"))
+    intervals = splits.fold_intervals(placed.count())
+
+    def part(k: int, name: str) -> DataFrame:
+        start, end = intervals[k]
+        place = F.col("position")
+        inside = place < start if name == "train" else (place >= start) & (place < end)
+        return placed.where(inside).drop("position").withColumn("fold", F.lit(k))
+
+    return part
 
 
 def fitted_importance(spark: SparkSession, path: str, preset: str = "walk_forward") -> DataFrame:
     """Boost on each walk-forward fold; split count and total gain of every feature used."""
     train, _ = design_rows(spark, path)
-    tagged = _fold_rows(train, weighted=True).filter(F.col("split") == "train")
-    models = in_parallel(lambda k: classifiers.fit(tagged.filter(F.col("fold") == k), "lgbm", weighted=True,
-                                                   preset=preset), range(5))
+    part = walk_forward_parts(train, weighted=True)
+    models = in_parallel(lambda k: classifiers.fit(part(k, "train"), "lgbm", weighted=True, preset=preset), range(5))
     nodes = [boosting.node_dump(m, FEATURES, f"boost-{preset}", k) for k, m in enumerate(models)]
     return importance.feature_importance(functools.reduce(DataFrame.unionByName, nodes))
 
@@ -241,12 +253,11 @@ def walk_forward_evaluation(spark: SparkSession, path: str, family: str = "rf",
     train, test = design_rows(spark, path)
     kw = dict(preset=preset, weighted=True) if boosted else dict(n_trees=presets.FOREST_WALK_FORWARD_TREES)
     fit_rows = prepare.fixed_class_weights(train, *presets.CLASS_WEIGHTS) if boosted else train
-    tagged = _fold_rows(train, weighted=boosted)
+    part = walk_forward_parts(train, weighted=boosted)
     results, rounds = [], []
-    models = in_parallel(lambda k: classifiers.fit(tagged.filter((F.col("fold") == k) & (F.col("split") == "train")),
-                                                   "lgbm" if boosted else "rf", **kw), range(5))
+    models = in_parallel(lambda k: classifiers.fit(part(k, "train"), "lgbm" if boosted else "rf", **kw), range(5))
     for k, model in enumerate(models):
-        held = tagged.filter((F.col("fold") == k) & (F.col("split") == "validation"))
+        held = part(k, "validation")
         if boosted:
             values = boosting.leaf_values(model)
             rounds.append(boosting.early_stop_round(boosting.history(model, values, held), patience))
@@ -286,8 +297,7 @@ def explain_walk_forward(spark: SparkSession, path: str, preset: str = "walk_for
     its average, zeros included. By default ``home`` lies under the shared folder.
     """
     train, _ = design_rows(spark, path)
-    tagged = _fold_rows(train, weighted=True)
-    part = lambda k, name: tagged.filter((F.col("fold") == k) & (F.col("split") == name))
+    part = walk_forward_parts(train, weighted=True)
     models = in_parallel(lambda k: classifiers.fit(part(k, "train"), "lgbm", weighted=True, preset=preset), range(5))
     name, nodes, held = f"boost-{preset}", [], []
     for k, model in enumerate(models):
