@@ -28,7 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.components import smallest_reachable
+from txrisk.operators import graph
+from txrisk.operators.joins import salted_join
 from txrisk.operators.materialize import materialize
 
 SEED = 42
@@ -156,10 +157,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     """``(id_col, fingerprint, component_id)`` for every row, where ``component_id`` is the
     smallest id reachable over links, the row itself included."""
     prints = materialize(fingerprints(docs, shingle_words, id_col, text_col))
-    groups = smallest_reachable(links(prints, max_bits, shared), "fingerprint", "root")
+    groups = graph.groups(links(prints, max_bits, shared)).withColumnRenamed("id", "fingerprint")
     first = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    rooted = first.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    component = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    by_print = rooted.join(component, "root").select("fingerprint", "component_id")
-    return (prints.join(by_print, "fingerprint")
+    rooted = materialize(first.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    component = rooted.groupBy(F.col("root").alias("group")).agg(F.min("first").alias("component_id"))
+    # One text may hold a third of the rows, and one component most of the texts.
+    by_print = salted_join(rooted, component, "root", "group").select(F.col("fingerprint").alias("print"), "component_id")
+    return (salted_join(prints, by_print, "fingerprint", "print")
             .select(F.col("id").alias(id_col), "fingerprint", "component_id"))
