@@ -36,13 +36,15 @@ def with_revisits(captures: DataFrame, least_bytes: int = 1000, id_col: str = "c
     more, all but the one with the largest id refer to that one.
 
     Only ids and digests are grouped; the payloads are joined by id, which spreads copies.
+    Rows that share an id are captures of their own: none refers to its own id, and each
+    refers to an equal payload only.
     """
-    digests = (captures.where(F.octet_length("payload") >= least_bytes)
-               .select(id_col, F.sha1("payload").alias("digest")))
+    digest = F.when(F.octet_length("payload") >= least_bytes, F.sha1("payload"))
+    digests = captures.select(id_col, digest.alias("digest")).where("digest is not null").distinct()
     first = digests.groupBy("digest").agg(F.max(id_col).alias("refers_to"), F.count(F.lit(1)).alias("copies"))
     revisits = (digests.join(first.where("copies > 1").drop("copies"), "digest")
-                .where(F.col(id_col) != F.col("refers_to")).select(id_col, "refers_to"))
-    return captures.drop("refers_to").join(revisits, id_col, "left")
+                .where(F.col(id_col) != F.col("refers_to")).select(id_col, F.col("digest").alias("_digest"), "refers_to"))
+    return captures.drop("refers_to").withColumn("_digest", digest).join(revisits, [id_col, "_digest"], "left").drop("_digest")
 
 
 def record_id(capture_id: Column, kind: str) -> Column:
