@@ -24,7 +24,8 @@ TRAIN_LAST_STEP = 34
 TEST_LAST_STEP = 49
 
 
-def transactions(features: DataFrame, id_col: str = "id", keep: Sequence[str] | None = None) -> DataFrame:
+def transactions(features: DataFrame, id_col: str = "id", keep: Sequence[str] | None = None,
+                 by_id: bool = False) -> DataFrame:
     """One row per transaction: identical rows kept once, ids with differing rows dropped.
 
     With ``keep`` (a few columns, ``id_col`` among them) only a 128-bit fingerprint of
@@ -34,7 +35,8 @@ def transactions(features: DataFrame, id_col: str = "id", keep: Sequence[str] |
 
     Without ``keep`` every column is returned: the table is hash-partitioned by id once;
     the distinct step and the per-id count both run on that partitioning, so the wide
-    rows shuffle a single time.
+    rows shuffle a single time. With ``by_id`` the table is stored in buckets of
+    ``id_col``, and they don't shuffle at all.
     """
     if keep is not None:
         h1, h2 = row_fingerprint(features.columns)
@@ -45,9 +47,9 @@ def transactions(features: DataFrame, id_col: str = "id", keep: Sequence[str] |
                     F.min("_h2").alias("_lo2"), F.max("_h2").alias("_hi2")))
         same = (F.col("_lo1") == F.col("_hi1")) & (F.col("_lo2") == F.col("_hi2"))
         return agg.filter(same).select(*keep)
-    by_id = features.repartition(id_col).dropDuplicates()
+    distinct = (features if by_id else features.repartition(id_col)).dropDuplicates()
     n = F.count(F.lit(1)).over(Window.partitionBy(id_col))
-    return by_id.withColumn("_rows", n).filter(F.col("_rows") == 1).drop("_rows")
+    return distinct.withColumn("_rows", n).filter(F.col("_rows") == 1).drop("_rows")
 
 
 def id_classes(classes: DataFrame) -> DataFrame:

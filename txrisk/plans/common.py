@@ -1,7 +1,8 @@
 """Shared inputs of the jobs: cleaned transactions, labels and evaluated score rows.
 
 Every job takes a SparkSession and the folder holding the tables, builds one lazy plan
-and returns it; nothing is collected.
+and returns it; nothing is collected. Instead of a folder, ``stored:<name>`` names tables
+that ``txrisk.sources.store`` keeps in the catalog.
 """
 
 from __future__ import annotations
@@ -10,16 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators import prepare, scores
-from txrisk.sources.tables import Tables
+from txrisk.sources.tables import StoredTables, Tables
+
+STORED = "stored:"
 
 
 def tables(spark: SparkSession, path: str) -> Tables:
-    return Tables(spark, path)
+    return StoredTables(spark, path.removeprefix(STORED)) if path.startswith(STORED) else Tables(spark, path)
 
 
 def transactions(t: Tables, columns=None) -> DataFrame:
     """Cleaned transactions; ``columns`` names the few columns a job needs (all by default)."""
-    return prepare.transactions(t.features(), keep=list(columns) if columns else None)
+    return prepare.transactions(t.features(), keep=list(columns) if columns else None, by_id=t.by_id)
 
 
 def prepared(t: Tables, columns=("id", "time_step")) -> DataFrame:

@@ -6,7 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.plans import common, preparation
 from txrisk.sources import sinks, source_lines
+from txrisk.sources.store import store_tables
 
 COLUMNS = ["line_id", "file", "status", "id", "time_step", "features", "class", "txId2"]
 
@@ -38,6 +40,18 @@ def load_text_files(spark: SparkSession, features: str, classes: str, edges: str
     return load_lines(source_lines.read_lines(spark, features, classes, edges), target)
 
 
+def prepare_stored(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    """Store a delivery's tables by transaction id and prepare the labelled dataset from them.
+
+    The rows are those of ``preparation.prepare_dataset``, but no step after the storing
+    shuffles features. Every other job gains the same from ``stored:<store>`` as its folder.
+    Without ``store`` the tables get a new name.
+    """
+    store = store or f"delivery_{uuid.uuid4().hex}"
+    store_tables(spark, path, store)
+    return preparation.prepare_dataset(spark, common.STORED + store)
+
+
 LOAD_SOURCE_FILES_SQL = f"""
 WITH f AS (
   SELECT *, string_split(text, ',') AS p FROM raw_lines

@@ -8,6 +8,7 @@ comma-separated files that the original data set ships in.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +104,7 @@ class Tables:
 
     spark: SparkSession
     root: str
+    by_id: ClassVar[bool] = False  # whether all rows of a transaction lie in one partition
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
@@ -127,3 +129,17 @@ class Tables:
 
     def tree_nodes(self) -> DataFrame:
         return self.read("tree_nodes")
+
+
+@dataclass(frozen=True)
+class StoredTables(Tables):
+    """The tables that ``txrisk.sources.store.store_tables`` keeps in the catalog under the name ``root``."""
+
+    by_id: ClassVar[bool] = True
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(stored_name(self.root, name))
+
+
+def stored_name(store: str, table: str) -> str:
+    return f"{store}_{table}"
