@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.operators.materialize import materialize
+
 RECORD = ("record_id string, type string, uri string, date string, concurrent_to array<string>, refers_to string, "
           "payload_digest string, payload_bytes long, payload binary")
 VERSION = b"WARC/1.1"
@@ -143,13 +145,18 @@ def assemble_captures(found: DataFrame) -> DataFrame:
 
     ``request`` is the capture's request record, the one with the smallest id if there are
     several, and ``metadata`` is an array of its metadata payloads.
+
+    ``found`` is read twice: once for the links and the small records, which are stored, and
+    once for the payloads.
     """
-    main = found.where("type in ('response', 'revisit')")
-    others = found.where("type in ('request', 'metadata')")
+    is_main = F.col("type").isin("response", "revisit")
+    small = materialize(found.where(is_main | F.col("type").isin("request", "metadata")).select(
+        "record_id", "type", "concurrent_to", F.when(~is_main, F.decode("payload", "UTF-8")).alias("text")))
+    main, others = found.where(is_main), small.where(~is_main)
     named = others.select("record_id", F.explode("concurrent_to").alias("capture"))
-    naming = main.select(F.explode("concurrent_to").alias("record_id"), F.col("record_id").alias("capture"))
+    naming = small.where(is_main).select(F.explode("concurrent_to").alias("record_id"), F.col("record_id").alias("capture"))
     links = named.unionByName(naming).distinct()
-    kept = F.struct("record_id", F.decode("payload", "UTF-8").alias("text"))
+    kept = F.struct("record_id", "text")
     parts = (others.join(links, "record_id").groupBy(F.col("capture").alias("record_id"))
              .agg(F.min(F.when(F.col("type") == "request", kept)).alias("request"),
                   F.sort_array(F.collect_set(F.when(F.col("type") == "metadata", kept))).alias("metadata")))
