@@ -11,6 +11,7 @@ from txrisk.operators import graph, ordering
 from txrisk.plans import modeling, monitoring
 from txrisk.plans.sql_views import TRANSACTIONS_SQL, with_views
 from txrisk.sources import sinks
+from txrisk.sources.tables import feature_names
 
 
 def _walk(payments, sources):
@@ -133,3 +134,24 @@ def test_search_winner_is_measured_per_step_and_overall(spark):
     steps, total = got[got["time_step"].notna()], got[got["time_step"].isna()].iloc[0]
     assert len(steps) == 15 and steps["n"].sum() == total["n"] and steps["n_illicit"].sum() == total["n_illicit"]
     assert (steps["accuracy"].fillna(0) * steps["n"]).sum() == pytest.approx(total["accuracy"] * total["n"])
+
+
+@pytest.mark.parametrize("hub", [False, True])
+def test_partners_values_meet_before_they_are_split_into_features(spark, tmp_path, hub):
+    """Transactions in a ring, or all around one of them."""
+    values = [f"IF(id % 5 = {n % 5}, NULL, CAST(id * {n + 1} % 17 AS DOUBLE)) AS {c}" for n, c in enumerate(feature_names())]
+    spark.range(60).selectExpr("id", "CAST(id % 50 AS INT) AS time_step", *values).coalesce(1).write.parquet(f"{tmp_path}/tx_features.parquet")
+    spark.range(60).selectExpr("id AS txId1", "0L AS txId2" if hub else "(id + 1) % 60 AS txId2").coalesce(1).write.parquet(
+        f"{tmp_path}/tx_edges.parquet")
+    out = monitoring.neighbour_features(spark, str(tmp_path))
+    if not hub:
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[:plan.index("Generate posexplode")]
+    values = {r["id"]: r.asDict() for r in spark.read.parquet(f"{tmp_path}/tx_features.parquet").collect()}
+    got = {(r["id"], r["feature"]): r for r in out.collect()}
+    assert len(got) == 60 * 93
+    for (i, feature), r in got.items():
+        near = (range(1, 60) if i == 0 else [0]) if hub else [(i - 1) % 60, (i + 1) % 60]
+        known = [v for v in (values[n][feature] for n in near) if v is not None]
+        assert r["n"] == len(known) and r["minimum"] == min(known, default=None) and r["maximum"] == max(known, default=None)
+        assert r["mean"] == (pytest.approx(sum(known) / len(known)) if known else None)
