@@ -7,11 +7,13 @@ prepared tables in DuckDB and accuracy on the held-out test steps.
 from __future__ import annotations
 
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
 from helpers import data_path, duck_for
 
+from txrisk.models import network
 from txrisk.operators.deadline import DeadlinePassed, cancelled_at
 from txrisk.plans import modeling
 from txrisk.plans.sql_views import TRANSACTIONS_SQL, with_views
@@ -97,3 +99,15 @@ def test_networks_train_on_incomplete_rows_and_score_every_held_out_row(spark):
         assert _auc(got["probability"].to_numpy(), got["label"].to_numpy()) > 0.7
     losses = modeling.convnet_fit(spark, path).toPandas()["focal_loss"].to_numpy()
     assert len(losses) == 5 and losses[-1] < losses[0]
+
+
+def test_scoring_many_rows_takes_little_memory():
+    spec = network.Spec("conv", 166)
+    theta, x = spec.init(), np.random.default_rng(1).normal(size=(4000, 166))
+    tracemalloc.start()
+    got = network.logits(spec, theta, x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
+    np.testing.assert_allclose(got, network.forward(spec, theta, x), rtol=1e-9, atol=1e-12)
+    assert len(network.logits(spec, theta, x[:0])) == 0

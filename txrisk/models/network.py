@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLOPE = 0.01
+CHUNK = 256  # rows whose layer outputs are in memory at once while scoring
 
 
 def _lrelu(x):
@@ -134,6 +135,12 @@ def forward(spec: Spec, theta: np.ndarray, x: np.ndarray, keep: bool = False):
     return (out, cache) if keep else out
 
 
+def logits(spec: Spec, theta: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Logits of any number of rows; the layers' outputs, many times the rows' size, are kept for ``CHUNK`` rows only."""
+    parts = [forward(spec, theta, x[start:start + CHUNK]) for start in range(0, len(x), CHUNK)]
+    return np.concatenate(parts) if parts else np.zeros(0)
+
+
 def backward(spec: Spec, theta: np.ndarray, cache, dlogit: np.ndarray) -> np.ndarray:
     """Gradient of ``Σ loss`` for the weights, given ``d loss / d logit`` per row."""
     p = spec.unpack(theta)
@@ -257,7 +264,7 @@ def score(rows: DataFrame, spec: Spec, theta: np.ndarray, feature_cols: Sequence
         th = bc.value
         for batch in batches:
             x = _matrix(batch, cols)
-            logit = forward(spec, th, x) if batch.num_rows else np.zeros(0)
+            logit = logits(spec, th, x)
             prob = 1.0 / (1.0 + np.exp(-logit))
             out = {c: batch.column(c) for c in keep}
             out.update(logit=pa.array(logit, pa.float64()), probability=pa.array(prob, pa.float64()),
