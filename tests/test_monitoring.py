@@ -155,3 +155,10 @@ def test_partners_values_meet_before_they_are_split_into_features(spark, tmp_pat
         known = [v for v in (values[n][feature] for n in near) if v is not None]
         assert r["n"] == len(known) and r["minimum"] == min(known, default=None) and r["maximum"] == max(known, default=None)
         assert r["mean"] == (pytest.approx(sum(known) / len(known)) if known else None)
+
+
+def test_drift_sorts_narrow_rows(spark, monkeypatch):
+    widths, in_ranges = [], ordering.in_ranges
+    monkeypatch.setattr(ordering, "in_ranges", lambda df, *a: widths.append(len(df.columns)) or in_ranges(df, *a))
+    got = monitoring.feature_drift(spark, data_path("odd"))
+    assert widths and max(widths) <= 6 and got.count() == 15 * 165
