@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from helpers import data_path, duck_for
 
-from txrisk.models import network
+from txrisk.models import classifiers, network
 from txrisk.operators.deadline import DeadlinePassed, cancelled_at
 from txrisk.plans import modeling
 from txrisk.plans.sql_views import TRANSACTIONS_SQL, with_views
@@ -111,3 +111,17 @@ def test_scoring_many_rows_takes_little_memory():
     assert peak < 50e6
     np.testing.assert_allclose(got, network.forward(spec, theta, x), rtol=1e-9, atol=1e-12)
     assert len(network.logits(spec, theta, x[:0])) == 0
+
+
+@pytest.mark.parametrize("at_once", [1, 4])
+def test_fits_run_in_no_more_tasks_than_they_have_cores(spark, at_once):
+    rows = spark.range(400, numPartitions=40).selectExpr("id", "id % 7 AS a", "id % 5 AS b", "CAST(id % 3 = 0 AS INT) AS label")
+    context, group = spark.sparkContext, f"fit-{at_once}"
+    context.setJobGroup(group, "fit")
+    try:
+        classifiers.fit(rows, "rf", feature_cols=["a", "b"], n_trees=2, at_once=at_once)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= max(2, context.defaultParallelism // at_once)
