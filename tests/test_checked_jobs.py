@@ -172,7 +172,7 @@ def test_no_components_without_complete_rows(spark):
 def test_principal_components_match_eigen_decomposition(spark):
     path = data_path("sf0.01")
     got = modeling.pca_variance(spark, path).orderBy("component").toPandas()
-    train, _ = modeling._design(spark, path)
+    train, _ = modeling.design_rows(spark, path)
     cols = modeling.FEATURES
     x = train.select(*cols).toPandas().dropna().to_numpy(float)
     sd = x.std(axis=0)
