@@ -125,3 +125,18 @@ def test_fits_run_in_no_more_tasks_than_they_have_cores(spark, at_once):
     tracker = context.statusTracker()
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
     assert stages and max(s.numTasks for s in stages if s) <= max(2, context.defaultParallelism // at_once)
+
+
+@pytest.mark.parametrize("family", ["rf", "xgboost", "lr"])
+def test_a_fit_assembles_its_rows_once(spark, family):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = spark.range(400, numPartitions=4).selectExpr("id % 7 AS a", "id % 5 AS b", "CAST(id % 3 = 0 AS INT) AS label")
+    options = {"rf": dict(n_trees=2), "xgboost": dict(maxIter=2), "lr": {}}[family]
+    classifiers.fit(rows.mapInPandas(counted, rows.schema), family, feature_cols=["a", "b"], **options)
+    assert read.value <= 400 * (3 if family == "lr" else 2)  # means, vectors, and for "lr" the row count
